@@ -637,4 +637,4 @@ def ingest_answer_cells(spark: SparkSession, base: str) -> DataFrame:
     from crosswave.sources.ingest import ingest_answer_cells as ingest
     t = tables(spark, base)
     out = ingest(spark, t.path("answer_cells"), t.dictionary, fresh_dir(spark, "ingest"))
-    return spark.read.parquet(out["clean"]).select("archive_id", "row_pos", "var_name", "num_code", "str_code")
+    return spark.read.parquet(out["clean_path"]).select("archive_id", "row_pos", "var_name", "num_code", "str_code")

@@ -66,4 +66,4 @@ def ingest_answer_cells(spark: SparkSession, path: str, dictionary: DataFrame, o
         "repeated": n_read - n_clean - n_quarantined,
     }
     spark.createDataFrame([counts]).write.mode("overwrite").json(os.path.join(out_dir, "counts"))
-    return {"clean": clean_path, "quarantine": quarantine_path, **counts}
+    return {"clean_path": clean_path, "quarantine_path": quarantine_path, "counts": counts}
