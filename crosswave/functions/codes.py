@@ -56,18 +56,24 @@ def number_text(c: str | Column) -> Column:
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
         F.lpad(F.abs(exp).cast("string"), 2, "0"),
     )
-    whole = x.try_cast("decimal(38,0)").cast("string")
-    is_whole = (x % F.lit(1.0)) == 0
-    return (
-        F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
-        .when(x == float("inf"), F.lit("inf"))
+    huge_whole = x.try_cast("decimal(38,0)").cast("string")
+    is_whole = F.rint(x) == x
+    rare = (
+        F.when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when(is_whole & whole.isNotNull(), whole)
+        .when(is_whole & huge_whole.isNotNull(), huge_whole)
         .when(~java.contains("E"), java)
         .when((exp >= -4) & (exp < 0), below_one)
         .when((exp >= 0) & (exp < 16), above_one)
         .otherwise(scientific)
     )
+    # Most answer codes are small whole numbers: a plain integer cast serves them.
+    return (
+        F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
+        .when(is_whole & (F.abs(x) < F.lit(1e18)), x.cast("bigint").cast("string"))
+        .when(~java.contains("E") & ~is_whole, java)
+        .otherwise(rare)
+    )
 
 
 def canonical_code(num_code: str | Column = "num_code", str_code: str | Column = "str_code") -> Column:

@@ -102,6 +102,7 @@ def role_columns(
     role_map: DataFrame,
     columns: dict[str, Column],
     roles: Sequence[str],
+    only_roles: bool = False,
 ) -> DataFrame:
     """One row per respondent of ``cells`` with one column per role.
 
@@ -109,10 +110,12 @@ def role_columns(
     a dictionary selection), so it is broadcast. ``columns`` gives, per output
     column, the role it reads and the cell expression it takes, e.g.
     ``{"weight": ("weight", nan_to_null("num_code"))}``. Every respondent of
-    ``cells`` appears, also those with no cell of any role.
+    ``cells`` appears, also those with no cell of any role, unless ``only_roles``:
+    then only cells of mapped variables are read, which keeps the aggregation
+    (sort-based, as it takes text values) to the mapped share of the cells.
     """
     joined = cells.join(F.broadcast(role_map.select("archive_id", "var_name", "target_var")),
-                        ["archive_id", "var_name"], "left")
+                        ["archive_id", "var_name"], "inner" if only_roles else "left")
     aggs = [
         F.max(F.when(F.col("target_var") == F.lit(role), expr)).alias(name)
         for name, (role, expr) in columns.items()
@@ -121,6 +124,19 @@ def role_columns(
     return joined.groupBy(*RESPONDENT_KEY).agg(*aggs)
 
 
+def respondent_roles(cells: DataFrame, role_map: DataFrame, columns: dict[str, Column], roles: Sequence[str],
+                     block: int = CASE_BLOCK) -> DataFrame:
+    """Every respondent of ``cells`` with ``caseid`` and one column per role.
+
+    Respondents and their numbers come from a keys-only distinct (hash
+    aggregation); role values from the cells of mapped variables only. Both are
+    keyed by (archive_id, row_pos) and joined.
+    """
+    people = case_ids(cells, block)
+    values = role_columns(cells, role_map, columns, roles, only_roles=True)
+    return people.join(values, RESPONDENT_KEY, "left")
+
+
 def project_wave_variables(cells: DataFrame, role_map: DataFrame, target: str = "lrscale") -> DataFrame:
     """Mapped columns of each selected wave, one row per respondent.
 
@@ -136,7 +152,10 @@ def project_wave_variables(cells: DataFrame, role_map: DataFrame, target: str =
         "country": ("country", code),
         "lr_code": (target, code),
     }
-    out = role_columns(selected, role_map, cols, ["id", "weight", "country", target])
+    out = respondents(selected).join(
+        role_columns(selected, role_map, cols, ["id", "weight", "country", target], only_roles=True),
+        RESPONDENT_KEY, "left",
+    )
     return out.select("archive_id", "row_pos", "id", "weight", "country", "lr_code")
 
 

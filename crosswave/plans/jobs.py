@@ -246,7 +246,7 @@ def densify_long(spark: SparkSession, base: str) -> DataFrame:
         "archive_id",
         F.explode(F.array(*[F.when(F.col(f"_has_{t}"), F.lit(t)) for t in p.target_names])).alias("var"),
     ).where(F.col("var").isNotNull()).distinct()
-    kept = number_cases(people.where(answered)).select("archive_id", "caseid", "country", *p.target_names)
+    kept = people.where(answered).select("archive_id", "caseid", "country", *p.target_names)
     return densify(kept, wave_targets, p.target_names).select("archive_id", "caseid", "country", "var", "value")
 
 

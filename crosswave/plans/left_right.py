@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from crosswave.functions.codes import canonical_code, code_number, nan_to_null
 from crosswave.operators import selection as sel
-from crosswave.operators.cells import CELL_KEY, assign_case_ids, coded_cells, role_columns
+from crosswave.operators.cells import CELL_KEY, coded_cells, respondent_roles
 from crosswave.operators.codebook import codebook, label_rows
 from crosswave.operators.crosswalk import (
     apply_rules,
@@ -37,6 +37,7 @@ from crosswave.operators.crosswalk import (
 from crosswave.operators.estimates import calibrate, repair_weights, weights_check
 from crosswave.operators.waves import attach_wave_metadata
 from crosswave.plans.spec import LEFT_RIGHT, LeftRightSpec
+from crosswave.session import materialize
 from crosswave.sources.tables import SurveyTables
 
 HARMONIZED_COLS = [
@@ -65,7 +66,8 @@ class LeftRightPlan:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return sel.distinct_dictionary(self.tables.dictionary)
+        """Distinct dictionary rows, cached: every selection step reads them."""
+        return sel.distinct_dictionary(self.tables.dictionary).cache()
 
     @cached_property
     def skip(self) -> DataFrame | list[str]:
@@ -113,7 +115,10 @@ class LeftRightPlan:
     def map_rows(self) -> list:
         """The map, collected once (dictionary-sized) and checked."""
         rows = self.variable_map.collect()
-        roles = sel.resolve_wave_roles(self.spark.createDataFrame(rows, MAP_SCHEMA)).collect()
+        counts: dict[tuple[str, str], int] = {}
+        for r in rows:
+            counts[(r["archive_id"], r["target_var"])] = counts.get((r["archive_id"], r["target_var"]), 0) + 1
+        roles = [{"archive_id": a, "role": t, "n": n} for (a, t), n in counts.items()]
         sel.check_roles(roles, {r["archive_id"] for r in rows if r["target_var"] == self.spec.target},
                         required=["country"], at_most_one=["weight", "id", self.spec.target])
         sel.check_unique_targets(rows)
@@ -187,12 +192,12 @@ class LeftRightPlan:
             "weight_src": ("weight", nan_to_null("num_code")),
             "id": ("id", F.col("value_code")),
         }
-        return role_columns(recoded, self.role_map, cols, ["country", t, "weight", "id"])
+        return respondent_roles(recoded, self.role_map, cols, ["country", t, "weight", "id"])
 
     def harmonized(self, crosswalk: DataFrame | None = None) -> DataFrame:
         """The harmonized respondent table (one row per kept respondent)."""
-        cw = crosswalk if crosswalk is not None else self.crosswalk()
-        people = assign_case_ids(self.respondents(cw))
+        cw = crosswalk if crosswalk is not None else materialize(self.crosswalk(), "crosswalk")
+        people = self.respondents(cw)
         kept = people.where(F.col("country_src").isNotNull() | F.col("lr_src").isNotNull())
         dated = attach_wave_metadata(kept, self.tables.wave_metadata)
         shaped = dated.select(

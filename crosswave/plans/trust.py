@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from crosswave.functions.codes import canonical_code, code_number
 from crosswave.functions.text import canonicalize, slugify
 from crosswave.operators import selection as sel
-from crosswave.operators.cells import assign_case_ids, coded_cells, densify_long, role_columns
+from crosswave.operators.cells import coded_cells, densify_long, respondent_roles
 from crosswave.operators.codebook import codebook, label_rows
 from crosswave.operators.crosswalk import (
     REVERSE_MAP,
@@ -46,6 +46,7 @@ from crosswave.operators.crosswalk import (
 from crosswave.operators.waves import attach_wave_metadata, first_year
 from crosswave.plans.left_right import MAP_SCHEMA
 from crosswave.plans.spec import TRUST, TrustSpec
+from crosswave.session import materialize
 from crosswave.sources.tables import SurveyTables
 
 LONG_COLS = ["archive_id", "caseid", "country", "var", "value", "year", "wave"]
@@ -61,7 +62,8 @@ class TrustPlan:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return sel.distinct_dictionary(self.tables.dictionary)
+        """Distinct dictionary rows, cached: every selection step reads them."""
+        return sel.distinct_dictionary(self.tables.dictionary).cache()
 
     @cached_property
     def floor(self) -> str | None:
@@ -229,11 +231,11 @@ class TrustPlan:
         for t in self.target_names:
             cols[t] = (t, F.col("target_value"))
             cols[f"_has_{t}"] = (t, present)
-        return role_columns(recoded, self.role_map, cols, ["country", *self.target_names])
+        return respondent_roles(recoded, self.role_map, cols, ["country", *self.target_names])
 
     def long(self, crosswalk: DataFrame | None = None) -> DataFrame:
         """The harmonized long table: one row per respondent and target of their wave."""
-        cw = crosswalk if crosswalk is not None else self.crosswalk()
+        cw = crosswalk if crosswalk is not None else materialize(self.crosswalk(), "crosswalk")
         people = self.respondents(cw)
         flags = [F.coalesce(F.col(f"_has_{t}"), F.lit(False)) for t in ["country", *self.target_names]]
         answered = F.greatest(*flags) if len(flags) > 1 else flags[0]
@@ -243,7 +245,7 @@ class TrustPlan:
                 F.when(F.col(f"_has_{t}"), F.lit(t)) for t in self.target_names
             ])).alias("var"),
         ).where(F.col("var").isNotNull()).distinct()
-        numbered = assign_case_ids(people.withColumn("_answered", answered))
+        numbered = people.withColumn("_answered", answered)
         kept = numbered.where("_answered").select("archive_id", "caseid", "country", *self.target_names)
         long = densify_long(kept, answered_targets, self.target_names)
         long = long.withColumn("value", code_number(F.col("value")))

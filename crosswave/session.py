@@ -9,13 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, split_bytes: str = "2m") -> SparkSession:
+    """A local session with adaptive execution on and the web UI off.
+
+    ``split_bytes`` caps file splits so that small local files still spread over
+    all cores; clusters keep their own (larger) setting.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("crosswave")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", split_bytes)
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
@@ -44,3 +49,15 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work folder, for one run of one job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write a small intermediate table to the shared work folder and read it back.
+
+    This cuts the lineage, so a table used by several later steps (a crosswalk) is
+    computed once, and a lost executor does not recompute it from the cells.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
