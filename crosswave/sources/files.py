@@ -158,8 +158,8 @@ def _harvest_one(path: str, content: bytes, key: str) -> pd.DataFrame:
             data = reader.read()
     except Exception as exc:
         # A broken file is recorded as an error row instead of stopping the harvest.
-        return pd.DataFrame([{**dict.fromkeys(cols), "kind": "error", "archive_id": archive,
-                              "error": f"{path}: {type(exc).__name__}: {exc}"}], columns=cols)
+        return _typed(pd.DataFrame([{**dict.fromkeys(cols), "kind": "error", "archive_id": archive,
+                                     "error": f"{path}: {type(exc).__name__}: {exc}"}], columns=cols))
     frames = []
     names = [c for c in data.columns if c != key]
     dic = pd.DataFrame({
@@ -187,8 +187,21 @@ def _harvest_one(path: str, content: bytes, key: str) -> pd.DataFrame:
             cell["num_code"] = None
             cell["str_code"] = s.astype("object").where(s.notna(), None).values
         frames.append(cell)
-    out = pd.concat(frames, ignore_index=True)
-    return out.reindex(columns=cols)
+    out = pd.concat([f for f in frames if len(f)], ignore_index=True).reindex(columns=cols)
+    return _typed(out)
+
+
+_DTYPES = {"var_pos": "Int32", "row_pos": "Int64", "num_code": "float64"}
+
+
+def _typed(frame: pd.DataFrame) -> pd.DataFrame:
+    """Harvest rows with one fixed dtype per column, as the Arrow schema expects."""
+    for c in frame.columns:
+        if c in _DTYPES:
+            frame[c] = frame[c].astype(_DTYPES[c])
+        else:
+            frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
+    return frame
 
 
 def harvest_stata(spark: SparkSession, paths: str | Sequence[str], key: str = "row_pos") -> DataFrame:
