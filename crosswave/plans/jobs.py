@@ -33,7 +33,7 @@ from crosswave.operators.cells import (
 from crosswave.operators.waves import attach_wave_metadata as attach_waves, fieldwork
 from crosswave.plans.left_right import HARMONIZED_COLS, LeftRightPlan, read_harmonized, write_harmonized
 from crosswave.plans.trust import TrustPlan
-from crosswave.session import fresh_dir
+from crosswave.session import fresh_dir, materialize
 from crosswave.sources.tables import SurveyTables, read_table, SCHEMAS
 
 
@@ -638,3 +638,40 @@ def ingest_answer_cells(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     out = ingest(spark, t.path("answer_cells"), t.dictionary, fresh_dir(spark, "ingest"))
     return spark.read.parquet(out["clean_path"]).select("archive_id", "row_pos", "var_name", "num_code", "str_code")
+
+
+# ----- streaming -----------------------------------------------------------------------------------
+
+
+def stream_dictionary_updates(spark: SparkSession, base: str) -> DataFrame:
+    """The dictionary after applying dictionary_updates as a stream."""
+    from crosswave.streaming import jobs as streams
+    t = tables(spark, base)
+    return streams.stream_dictionary_updates(spark, t.dictionary, t.path("dictionary_updates"),
+                                             streams.StreamRun.fresh(spark, "dictionary-updates"))
+
+
+def stream_crosswalk_edits(spark: SparkSession, base: str) -> DataFrame:
+    """The trust crosswalk after upserting crosswalk_edits as a stream."""
+    from crosswave.streaming import jobs as streams
+    p = trust(spark, base)
+    base_cw = materialize(xw.level_rows(p.crosswalk()).select(*xw.XW_KEY, "target_var", "target_value"),
+                          "crosswalk")
+    return streams.stream_crosswalk_edits(spark, base_cw, p.tables.path("crosswalk_edits"),
+                                          streams.StreamRun.fresh(spark, "crosswalk-edits"))
+
+
+def stream_value_frequencies(spark: SparkSession, base: str) -> DataFrame:
+    """Level counts of every variable kept up to date over streamed answer cells."""
+    from crosswave.streaming import jobs as streams
+    t = tables(spark, base)
+    return streams.stream_value_frequencies(spark, t.path("answer_cells"),
+                                            streams.StreamRun.fresh(spark, "value-frequencies"))
+
+
+def stream_harmonize_trust(spark: SparkSession, base: str) -> DataFrame:
+    """The harmonized trust table built incrementally from streamed answer cells."""
+    from crosswave.streaming import jobs as streams
+    t = tables(spark, base)
+    return streams.stream_harmonize_trust(spark, t, t.path("answer_cells"),
+                                          streams.StreamRun.fresh(spark, "harmonize-trust"))

@@ -210,20 +210,19 @@ class TrustPlan:
 
     # --- respondents ---------------------------------------------------------------------------
 
-    def respondents(self, crosswalk: DataFrame, require_match: bool = False) -> DataFrame:
-        """One row per respondent of the item waves: country, one value column per target, flags.
-
-        ``_has_<target>`` flags a non-null source code; with ``require_match`` the
-        code must also have a crosswalk row (unmapped cells count as absent).
-        """
+    def recoded_wave_cells(self, cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
+        """Cells with their canonical code and crosswalk target_value (``_hit`` marks a match)."""
         cw = level_rows(crosswalk).select(
             F.col("archive_id").alias("_a"), F.col("var_name").alias("_v"), F.col("value_code").alias("_c"),
             F.col("target_value"), F.lit(True).alias("_hit"),
         )
-        cells = self.wave_cells().withColumn("value_code", canonical_code("num_code", "str_code"))
+        coded = cells.withColumn("value_code", canonical_code("num_code", "str_code"))
         cond = ((F.col("archive_id") == F.col("_a")) & (F.col("var_name") == F.col("_v"))
                 & F.col("value_code").eqNullSafe(F.col("_c")))
-        recoded = cells.join(F.broadcast(cw), cond, "left")
+        return coded.join(F.broadcast(cw), cond, "left")
+
+    def role_spec(self, require_match: bool = False) -> dict:
+        """Per output column: the role it reads and the expression it takes from a recoded cell."""
         present = F.col("value_code").isNotNull()
         if require_match:
             present = present & F.col("_hit").isNotNull()
@@ -231,12 +230,20 @@ class TrustPlan:
         for t in self.target_names:
             cols[t] = (t, F.col("target_value"))
             cols[f"_has_{t}"] = (t, present)
-        return respondent_roles(recoded, self.role_map, cols, ["country", *self.target_names])
+        return cols
 
-    def long(self, crosswalk: DataFrame | None = None) -> DataFrame:
-        """The harmonized long table: one row per respondent and target of their wave."""
-        cw = crosswalk if crosswalk is not None else materialize(self.crosswalk(), "crosswalk")
-        people = self.respondents(cw)
+    def respondents(self, crosswalk: DataFrame, require_match: bool = False) -> DataFrame:
+        """One row per respondent of the item waves: caseid, country, one value column per target, flags.
+
+        ``_has_<target>`` flags a non-null source code; with ``require_match`` the
+        code must also have a crosswalk row (unmapped cells count as absent).
+        """
+        recoded = self.recoded_wave_cells(self.wave_cells(), crosswalk)
+        return respondent_roles(recoded, self.role_map, self.role_spec(require_match),
+                                ["country", *self.target_names])
+
+    def finish(self, people: DataFrame) -> DataFrame:
+        """Long rows from respondents with caseid: each target of their wave that someone answered."""
         flags = [F.coalesce(F.col(f"_has_{t}"), F.lit(False)) for t in ["country", *self.target_names]]
         answered = F.greatest(*flags) if len(flags) > 1 else flags[0]
         answered_targets = people.select(
@@ -245,13 +252,17 @@ class TrustPlan:
                 F.when(F.col(f"_has_{t}"), F.lit(t)) for t in self.target_names
             ])).alias("var"),
         ).where(F.col("var").isNotNull()).distinct()
-        numbered = people.withColumn("_answered", answered)
-        kept = numbered.where("_answered").select("archive_id", "caseid", "country", *self.target_names)
+        kept = people.where(answered).select("archive_id", "caseid", "country", *self.target_names)
         long = densify_long(kept, answered_targets, self.target_names)
         long = long.withColumn("value", code_number(F.col("value")))
         dated = attach_wave_metadata(long, self.tables.wave_metadata, ("year", "wave"))
         return dated.select(*LONG_COLS)
 
+    def long(self, crosswalk: DataFrame | None = None) -> DataFrame:
+        """The harmonized long table: one row per respondent and target of their wave."""
+        cw = crosswalk if crosswalk is not None else materialize(self.crosswalk(), "crosswalk")
+        return self.finish(self.respondents(cw))
+
     def run(self, out_dir: str) -> dict[str, str]:
         """Write the crosswalk, the count of unmapped cells and the long table (partitioned by archive_id)."""
         paths = {name: os.path.join(out_dir, name) for name in ("crosswalk", "harmonized_long", "unmapped")}
