@@ -675,3 +675,29 @@ def stream_harmonize_trust(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return streams.stream_harmonize_trust(spark, t, t.path("answer_cells"),
                                           streams.StreamRun.fresh(spark, "harmonize-trust"))
+
+
+# ----- learned helpers -----------------------------------------------------------------------------
+
+
+def label_group_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """A predicted thematic group for each dictionary variable missing from the group catalogue."""
+    from crosswave.operators import learn
+    t = tables(spark, base)
+    return learn.label_group_classifier(t.variable_groups, t.dictionary)
+
+
+def _new_trust_items(p: TrustPlan) -> DataFrame:
+    t = p.tables
+    fresh = catalogue.new_wave_rows(t.dictionary, t.dictionary_updates)
+    items = sel.exclude_by_label_patterns(
+        fresh.where(F.col("var_label").rlike(p.spec.pattern)), p.spec.exclusions
+    )
+    return items.select("archive_id", "var_name", "var_label")
+
+
+def target_name_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Suggested trust targets for the trust-like labels of newly published waves."""
+    from crosswave.operators import learn
+    p = trust(spark, base)
+    return learn.target_name_suggestions(p.named, _new_trust_items(p), p.spec.phrases, p.spec.synonyms)
