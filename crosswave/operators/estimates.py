@@ -182,3 +182,21 @@ def wave_list_caption(buckets_df: DataFrame) -> DataFrame:
 def preview_rows(df: DataFrame, n: int = 6, keys: Sequence[str] = ("archive_id", "caseid")) -> DataFrame:
     """The first ``n`` rows in key order: a top-n, so Spark keeps n rows per task."""
     return df.orderBy(*keys).limit(n)
+
+
+def trust_scale_ranges(long: DataFrame) -> DataFrame:
+    """Per wave and target: answers, smallest and largest value, distinct values.
+
+    Trust values stay on their wave's scale (0-1, 0-3 or 0-9); this shows which
+    scale each wave ended on and flags values outside every known scale.
+    """
+    return long.groupBy("archive_id", "var").agg(
+        F.count("value").cast("bigint").alias("n"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.count_distinct("value").cast("bigint").alias("n_values"),
+    ).withColumn(
+        "scale",
+        F.when(F.col("max_value") <= 1, F.lit("0-1")).when(F.col("max_value") <= 3, F.lit("0-3"))
+        .when(F.col("max_value") <= 9, F.lit("0-9")).otherwise(F.lit("out_of_range")),
+    )

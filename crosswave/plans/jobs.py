@@ -701,3 +701,8 @@ def target_name_suggestions(spark: SparkSession, base: str) -> DataFrame:
     from crosswave.operators import learn
     p = trust(spark, base)
     return learn.target_name_suggestions(p.named, _new_trust_items(p), p.spec.phrases, p.spec.synonyms)
+
+
+def trust_scale_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Per wave and institution, the range of harmonized trust values and the scale it implies."""
+    return est.trust_scale_ranges(harmonize_trust(spark, base))
