@@ -221,7 +221,8 @@ def pivot_targets(spark: SparkSession, base: str) -> DataFrame:
 def stack_waves(spark: SparkSession, base: str) -> DataFrame:
     """pivot_targets computed per wave and stacked by column name."""
     p = left_right(spark, base)
-    rec = _recoded_with_carry(spark, base)
+    # Written once, partitioned by wave: each per-wave branch then reads one partition.
+    rec = materialize(_recoded_with_carry(spark, base), "recoded", ["archive_id"])
     present = (
         rec.where(F.col("target_var").isNotNull()).select("archive_id", "target_var").distinct().collect()
     )

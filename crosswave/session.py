@@ -51,7 +51,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, partition_by: list[str] | None = None):
     """Write a small intermediate table to the shared work folder and read it back.
 
     This cuts the lineage, so a table used by several later steps (a crosswalk) is
@@ -59,5 +59,10 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    out = spark.read.parquet(path)
+    # Partition columns come back last and with inferred types; restore the written order.
+    return out.select(*[out[c].cast(df.schema[c].dataType).alias(c) for c in df.columns])
