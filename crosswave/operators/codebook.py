@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crosswave.functions.codes import level_order
 from crosswave.operators.cells import coded_cells
+from crosswave.session import materialize
 
 LEVEL_LIMIT = 1000
 FREQ_KEY = ["archive_id", "var_name", "value_code"]
@@ -31,13 +32,14 @@ def observed_levels(coded: DataFrame) -> DataFrame:
     return coded.groupBy(*FREQ_KEY).agg(F.count("*").cast("bigint").alias("n"))
 
 
-def value_frequencies(coded: DataFrame, value_labels: DataFrame) -> DataFrame:
+def value_frequencies(coded: DataFrame, value_labels: DataFrame, obs: DataFrame | None = None) -> DataFrame:
     """Every observed level (the null code is a level) plus unused labelled codes with n = 0.
 
-    ``coded`` are distinct cells with their canonical ``value_code``. Unused labelled
-    codes are added only for variables that have cells.
+    ``coded`` are distinct cells with their canonical ``value_code``; pass ``obs``
+    (their level counts) when already computed. Unused labelled codes are added only
+    for variables that have cells.
     """
-    obs = observed_levels(coded)
+    obs = obs if obs is not None else observed_levels(coded)
     labels = value_labels.select(*FREQ_KEY, "value_label").dropDuplicates(FREQ_KEY)
     seen_vars = obs.select(*VAR_KEY).distinct()
     labels = labels.join(seen_vars, VAR_KEY, "left_semi")
@@ -128,6 +130,9 @@ def codebook(
 ) -> DataFrame:
     """Codebook rows for the variables of ``cells``: labels, levels, counts, positions."""
     coded = coded if coded is not None else coded_cells(cells)
-    freq = value_frequencies(coded, value_labels)
+    # The level counts feed the label filter, the guard and the levels: write them once
+    # so the cells are read once, and later steps start from a short lineage.
+    obs = materialize(observed_levels(coded), "levels")
+    freq = value_frequencies(coded, value_labels, obs)
     levels = format_value_counts(level_positions(kept_levels(freq, limit)))
     return join_labels_frequencies(labels, levels)
