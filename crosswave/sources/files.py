@@ -123,6 +123,18 @@ def labels_from_metadata(schema: T.StructType, archive_id: str) -> list[tuple]:
     return out
 
 
+def missing_from_metadata(schema: T.StructType, archive_id: str) -> list[tuple]:
+    """Declared user-missing codes (``missing_values`` in column metadata) as (archive_id, var_name, code).
+
+    Pass them to :func:`crosswave.operators.cells.strip_labels`, which turns those codes into null.
+    """
+    out = []
+    for field in schema.fields:
+        for code in field.metadata.get("missing_values") or []:
+            out.append((archive_id, field.name, str(code)))
+    return out
+
+
 # ----- labelled Stata files --------------------------------------------------------------------
 
 HARVEST = T.StructType([

@@ -272,3 +272,22 @@ def test_strip_labels_declared_missing(spark):
     missing = spark.createDataFrame([("A", "age", "99")], "archive_id string, var_name string, value_code string")
     got = {r["row_pos"]: r["value_code"] for r in cells.strip_labels(c, missing).collect()}
     assert got == {1: None, 2: "45"}
+
+
+def test_missing_codes_from_column_metadata(spark):
+    from pyspark.sql import types as T
+
+    from crosswave.sources.files import labels_from_metadata, missing_from_metadata, wave_to_cells
+
+    schema = T.StructType([
+        T.StructField("row_pos", T.LongType()),
+        T.StructField("age", T.DoubleType(), metadata={"label": "AGE EXACT", "missing_values": ["99"]}),
+        T.StructField("sex", T.DoubleType(), metadata={"label": "GENDER", "value_labels": {"1": "Man", "2": "Woman"}}),
+    ])
+    wave = spark.createDataFrame([(1, 99.0, 1.0), (2, 40.0, 2.0)], schema)
+    declared = spark.createDataFrame(missing_from_metadata(wave.schema, "A"),
+                                     "archive_id string, var_name string, value_code string")
+    cells_long = wave_to_cells(wave, "A")
+    got = {(r["row_pos"], r["var_name"]): r["value_code"] for r in cells.strip_labels(cells_long, declared).collect()}
+    assert got == {(1, "age"): None, (2, "age"): "40", (1, "sex"): "1", (2, "sex"): "2"}
+    assert sorted(labels_from_metadata(wave.schema, "A")) == [("A", "sex", "1", "Man"), ("A", "sex", "2", "Woman")]
