@@ -42,7 +42,7 @@ def value_frequencies(coded: DataFrame, value_labels: DataFrame, obs: DataFrame
     obs = obs if obs is not None else observed_levels(coded)
     labels = value_labels.select(*FREQ_KEY, "value_label").dropDuplicates(FREQ_KEY)
     seen_vars = obs.select(*VAR_KEY).distinct()
-    labels = labels.join(seen_vars, VAR_KEY, "left_semi")
+    labels = labels.join(F.broadcast(seen_vars), VAR_KEY, "left_semi")
     freq = obs.join(labels, FREQ_KEY, "full")
     return freq.select(*FREQ_KEY, "value_label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
@@ -57,7 +57,9 @@ def cardinality_guard(freq: DataFrame, limit: int = LEVEL_LIMIT) -> DataFrame:
 def kept_levels(freq: DataFrame, limit: int = LEVEL_LIMIT) -> DataFrame:
     """Frequency rows of the variables that pass the guard."""
     guard = cardinality_guard(freq, limit).where("kept").select(*VAR_KEY)
-    return freq.join(guard, VAR_KEY, "left_semi")
+    # One row per variable (dictionary-sized): broadcast, so the levels of a very
+    # large variable are never gathered in one task by this filter.
+    return freq.join(F.broadcast(guard), VAR_KEY, "left_semi")
 
 
 def level_positions(levels: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def classify_cells(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     known = dictionary.select("archive_id", "var_name").distinct().withColumn("_known", F.lit(True))
     distinct = cells.dropDuplicates(CELL_KEY)
-    j = distinct.join(known, ["archive_id", "var_name"], "left")
+    j = distinct.join(F.broadcast(known), ["archive_id", "var_name"], "left")
     inf = F.col("num_code").isin(float("inf"), float("-inf"))
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_variable"))
