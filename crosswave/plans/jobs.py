@@ -338,9 +338,9 @@ def codebook_full(spark: SparkSession, base: str) -> DataFrame:
     return dated.select("archive_id", "wave", "year", "mid_survey", *cb.CODEBOOK_COLS[1:])
 
 
-def write_codebook_full(spark: SparkSession, base: str, path: str) -> None:
-    """Write the multi-wave codebook partitioned by archive_id."""
-    codebook_full(spark, base).write.mode("overwrite").partitionBy("archive_id").parquet(path)
+def write_codebook_full(spark: SparkSession, base: str, path: str, mode: str = "errorifexists") -> None:
+    """Write the multi-wave codebook partitioned by archive_id (Spark save ``mode``)."""
+    codebook_full(spark, base).write.mode(mode).partitionBy("archive_id").parquet(path)
 
 
 # ----- recode rules --------------------------------------------------------------------------------

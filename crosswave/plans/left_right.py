@@ -211,20 +211,23 @@ class LeftRightPlan:
 
     # --- job ---------------------------------------------------------------------------------------
 
-    def run(self, out_dir: str) -> dict[str, str]:
+    def run(self, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
         """Write the crosswalk, the harmonized table (partitioned by archive_id) and the weights check.
 
+        ``mode`` is Spark's save mode for the output folders; existing outputs are
+        kept unless the caller asks to replace them.
+
         The crosswalk is written first and read back, so the respondent pass joins a
         small materialized table instead of recomputing the profile.
         """
         paths = {name: os.path.join(out_dir, name) for name in ("crosswalk", "harmonized", "weights_check")}
         cw = self.crosswalk()
         check_unique_keys(level_rows(cw))
-        cw.write.mode("overwrite").parquet(paths["crosswalk"])
+        cw.write.mode(mode).parquet(paths["crosswalk"])
         stored = self.spark.read.parquet(paths["crosswalk"])
-        self.harmonized(stored).write.mode("overwrite").partitionBy("archive_id").parquet(paths["harmonized"])
+        self.harmonized(stored).write.mode(mode).partitionBy("archive_id").parquet(paths["harmonized"])
         harm = read_harmonized(self.spark, paths["harmonized"])
-        weights_check(harm).write.mode("overwrite").parquet(paths["weights_check"])
+        weights_check(harm).write.mode(mode).parquet(paths["weights_check"])
         return paths
 
 
@@ -243,9 +246,9 @@ HARMONIZED_SCHEMA = T.StructType([
 ])
 
 
-def write_harmonized(df: DataFrame, path: str) -> None:
-    """Write a harmonized table partitioned by archive_id, replacing what is there."""
-    df.write.mode("overwrite").partitionBy("archive_id").parquet(path)
+def write_harmonized(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a harmonized table partitioned by archive_id (Spark save ``mode``; an existing table is kept by default)."""
+    df.write.mode(mode).partitionBy("archive_id").parquet(path)
 
 
 def read_harmonized(spark, path: str, schema: T.StructType = HARMONIZED_SCHEMA) -> DataFrame:

@@ -263,16 +263,19 @@ class TrustPlan:
         cw = crosswalk if crosswalk is not None else materialize(self.crosswalk(), "crosswalk")
         return self.finish(self.respondents(cw))
 
-    def run(self, out_dir: str) -> dict[str, str]:
-        """Write the crosswalk, the count of unmapped cells and the long table (partitioned by archive_id)."""
+    def run(self, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
+        """Write the crosswalk, the count of unmapped cells and the long table (partitioned by archive_id).
+
+        ``mode`` is Spark's save mode for the output folders.
+        """
         paths = {name: os.path.join(out_dir, name) for name in ("crosswalk", "harmonized_long", "unmapped")}
         cw = self.crosswalk()
         check_unique_keys(level_rows(cw))
-        cw.write.mode("overwrite").parquet(paths["crosswalk"])
+        cw.write.mode(mode).parquet(paths["crosswalk"])
         stored = self.spark.read.parquet(paths["crosswalk"])
         self.unmapped_cells(stored).groupBy("archive_id", "var_name").count() \
-            .write.mode("overwrite").parquet(paths["unmapped"])
-        self.long(stored).write.mode("overwrite").partitionBy("archive_id").parquet(paths["harmonized_long"])
+            .write.mode(mode).parquet(paths["unmapped"])
+        self.long(stored).write.mode(mode).partitionBy("archive_id").parquet(paths["harmonized_long"])
         return paths
 
 

@@ -59,7 +59,7 @@ def materialize(df, name: str, partition_by: list[str] | None = None):
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -247,16 +247,17 @@ def harvest_errors(harvest: DataFrame) -> DataFrame:
     return harvest.where("kind = 'error'").select("archive_id", "error")
 
 
-def ingest_stata_waves(spark: SparkSession, paths: str | Sequence[str], out_dir: str) -> dict[str, str]:
-    """Harvest Stata files and write dictionary, value labels, cells and parse errors as tables."""
+def ingest_stata_waves(spark: SparkSession, paths: str | Sequence[str], out_dir: str,
+                       mode: str = "errorifexists") -> dict[str, str]:
+    """Harvest Stata files and write dictionary, value labels, cells and parse errors as tables (save ``mode``)."""
     harvest_path = os.path.join(out_dir, "harvest")
-    harvest_stata(spark, paths).write.mode("overwrite").partitionBy("kind").parquet(harvest_path)
+    harvest_stata(spark, paths).write.mode(mode).partitionBy("kind").parquet(harvest_path)
     h = spark.read.parquet(harvest_path)
     out = {}
     for name, fn in (("dictionary", harvested_dictionary), ("value_labels", harvested_value_labels),
                      ("cells", harvested_cells), ("errors", harvest_errors)):
         out[name] = os.path.join(out_dir, name)
-        fn(h).write.mode("overwrite").parquet(out[name])
+        fn(h).write.mode(mode).parquet(out[name])
     return out
 
 

@@ -46,14 +46,18 @@ def quarantined_cells(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*ANSWER_CELLS.names, "reason")
 
 
-def ingest_answer_cells(spark: SparkSession, path: str, dictionary: DataFrame, out_dir: str) -> dict:
-    """Read with the declared schema, write clean and quarantined cells, return the counts."""
+def ingest_answer_cells(spark: SparkSession, path: str, dictionary: DataFrame, out_dir: str,
+                        mode: str = "errorifexists") -> dict:
+    """Read with the declared schema, write clean and quarantined cells, return the counts.
+
+    ``mode`` is Spark's save mode for the outputs; re-running into fresh folders gives the same result.
+    """
     raw = read_table(spark, path, ANSWER_CELLS)
     classified = classify_cells(raw, dictionary)
     clean_path = os.path.join(out_dir, "clean")
     quarantine_path = os.path.join(out_dir, "quarantine")
-    clean_cells(classified).write.mode("overwrite").partitionBy("archive_id").parquet(clean_path)
-    quarantined_cells(classified).write.mode("overwrite").parquet(quarantine_path)
+    clean_cells(classified).write.mode(mode).partitionBy("archive_id").parquet(clean_path)
+    quarantined_cells(classified).write.mode(mode).parquet(quarantine_path)
     n_read = raw.count()
     clean = spark.read.parquet(clean_path)
     quarantine = spark.read.parquet(quarantine_path)
@@ -65,5 +69,5 @@ def ingest_answer_cells(spark: SparkSession, path: str, dictionary: DataFrame, o
         "quarantined": n_quarantined,
         "repeated": n_read - n_clean - n_quarantined,
     }
-    spark.createDataFrame([counts]).write.mode("overwrite").json(os.path.join(out_dir, "counts"))
+    spark.createDataFrame([counts]).write.mode(mode).json(os.path.join(out_dir, "counts"))
     return {"clean_path": clean_path, "quarantine_path": quarantine_path, "counts": counts}

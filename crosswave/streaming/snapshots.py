@@ -1,48 +1,60 @@
 """Versioned tables written by streaming micro-batches.
 
-Each micro-batch writes a complete new version of its table into ``epoch=N``
-under the table folder, computed from the latest version *before* N. Spark
-replays an unfinished micro-batch with the same epoch number after a restart, so
-rewriting that epoch's folder gives the same content: no batch is lost or
-applied twice. Readers take the highest finished epoch; a version is finished
-when its ``_SUCCESS`` marker exists.
+Each micro-batch writes a complete new version of its table into a fresh folder
+``epoch=N.<attempt>`` under the table folder, computed from the latest version
+*before* N. Spark replays an unfinished micro-batch with the same epoch number
+after a restart; the replay writes a new attempt with the same content, so no
+batch is lost or applied twice and nothing is ever deleted. Readers take the
+highest finished epoch (a version is finished when its ``_SUCCESS`` marker
+exists); attempts of one epoch are equal, and the first finished one is read.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_EPOCH = re.compile(r"^epoch=(\d+)$")
+_EPOCH = re.compile(r"^epoch=(\d+)\.([0-9a-f]+)$")
 
 
-def epochs(spark: SparkSession, path: str) -> list[int]:
-    """Finished epochs of a versioned table, ascending (listed through Hadoop's file system API)."""
+def versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Finished versions of a versioned table: epoch to folder (listed through Hadoop's file system API)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
+        return {}
+    out: dict[int, str] = {}
+    for status in sorted(fs.listStatus(root), key=lambda st: st.getModificationTime()):
         name = status.getPath().getName()
         m = _EPOCH.match(name)
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+            out.setdefault(int(m.group(1)), status.getPath().toString())
+    return out
+
+
+def epochs(spark: SparkSession, path: str) -> list[int]:
+    """Finished epochs of a versioned table, ascending."""
+    return sorted(versions(spark, path))
 
 
 def latest(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame | None:
     """The latest finished version (optionally the latest before an epoch), or None."""
-    found = [e for e in epochs(spark, path) if before is None or e < before]
+    found = {e: p for e, p in versions(spark, path).items() if before is None or e < before}
     if not found:
         return None
-    return spark.read.schema(schema).parquet(os.path.join(path, f"epoch={found[-1]}"))
+    return spark.read.schema(schema).parquet(found[max(found)])
+
+
+def folder_of(spark: SparkSession, path: str, epoch: int) -> str:
+    """The folder of a finished version."""
+    return versions(spark, path)[epoch]
 
 
 def write_version(df: DataFrame, path: str, epoch: int) -> None:
-    """Write the version of ``epoch``, replacing a partial one from an interrupted run."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"epoch={epoch}"))
+    """Write a new attempt of the version of ``epoch`` into a folder of its own."""
+    df.write.mode("errorifexists").parquet(os.path.join(path, f"epoch={epoch}.{uuid.uuid4().hex}"))

@@ -56,9 +56,19 @@ def test_weights_average_one(spark, base):
 
 
 def test_roundtrip_is_unchanged(spark, base):
+    import tempfile
+
+    from crosswave.plans.left_right import read_harmonized, write_harmonized
     back = jobs.harmonized_roundtrip(spark, base)
     assert dict(back.dtypes)["archive_id"] == "string"
-    assert rows_of_spark(back) == rows_of_spark(jobs.harmonize_left_right(spark, base))
+    want = rows_of_spark(jobs.harmonize_left_right(spark, base))
+    assert rows_of_spark(back) == want
+    folder = tempfile.mkdtemp(prefix="roundtrip-") + "/t"
+    write_harmonized(jobs.harmonize_left_right(spark, base), folder)
+    with pytest.raises(Exception):
+        write_harmonized(jobs.harmonize_left_right(spark, base), folder)
+    write_harmonized(jobs.harmonize_left_right(spark, base), folder, mode="overwrite")
+    assert rows_of_spark(read_harmonized(spark, folder)) == want
 
 
 def test_append_new_waves_is_idempotent(spark, base):
