@@ -41,8 +41,8 @@ def waves_with_label_containing(dictionary: DataFrame, text: str) -> DataFrame:
 
 def waves_without_label_containing(dictionary: DataFrame, text: str) -> DataFrame:
     """Distinct archive_ids of the dictionary with no label containing ``text``."""
-    all_waves = dictionary.select("archive_id").distinct()
-    return all_waves.join(waves_with_label_containing(dictionary, text), "archive_id", "left_anti")
+    has = F.max(F.coalesce(F.col("var_label").contains(text), F.lit(False)))
+    return dictionary.groupBy("archive_id").agg(has.alias("_has")).where(~F.col("_has")).select("archive_id")
 
 
 def select_by_exact_label(
