@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, split_bytes: str = "2m") -> SparkSession:
@@ -35,15 +36,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, split_byt
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it. Only when it is unset
-    (a local session) a fresh folder is made and registered as the checkpoint dir.
+    This is the folder in ``spark.checkpoint.dir``, else the context's own checkpoint folder.
+    Without either, a local session gets a fresh temporary folder as its checkpoint folder; a
+    cluster session stops with an error, since its machines share no temporary folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="crosswave-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="crosswave-")
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -51,18 +55,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df, name: str, partition_by: list[str] | None = None):
-    """Write a small intermediate table to the shared work folder and read it back.
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write an intermediate table to the shared work folder and read it back.
 
-    This cuts the lineage, so a table used by several later steps (a crosswalk) is
-    computed once, and a lost executor does not recompute it from the cells.
+    This cuts the lineage, so a table used by several later steps is computed once, and a lost
+    executor does not recompute it. It is read with the written schema: partition values such as
+    ``0123`` keep their type and text.
     """
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
+    path = fresh_dir(df.sparkSession, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    out = spark.read.parquet(path)
-    # Partition columns come back last and with inferred types; restore the written order.
-    return out.select(*[out[c].cast(df.schema[c].dataType).alias(c) for c in df.columns])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
