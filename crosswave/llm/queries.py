@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crosswave.llm import exact_dedup, fingerprint, mixing, sharding
-from crosswave.llm.common import text_of
+from crosswave.llm import exact_dedup, fingerprint, language_id, mixing, sentencepiece_bpe, sharding, toxicity
+from crosswave.llm.common import in_learning_part, text_of
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -44,6 +44,16 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
                         F.get("takes", F.lit(0))["position"].alias("position"))
 
 
+def tokenized(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Token counts and digests of each document's ids and of the text they decode to."""
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read(spark, base, "documents").select("doc_id", "text")
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return sentencepiece_bpe.encode_and_decode(docs.select("doc_id", "text"), path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def text_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint of each document and of an edited copy, and how alike they and its neighbour are."""
     docs = read(spark, base, "documents").select("doc_id", "text")
@@ -64,3 +74,20 @@ def shard_assignment(spark: SparkSession, base: str) -> DataFrame:
                         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
     return sharding.assign_shards(sized, 40).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = read(spark, base, "documents")
+    model = language_id.learn(docs.filter(in_learning_part("doc_id")).select("lang", "text"))
+    out = docs.select("doc_id", (~in_learning_part("doc_id")).alias("held_out"), "text")
+    return language_id.identify(out, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled ones."""
+    docs = read(spark, base, "documents").select("doc_id", "text")
+    labels = read(spark, base, "labels").filter(in_learning_part("doc_id")).select("doc_id", "toxic")
+    model = toxicity.learn(docs.join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs.withColumn("held_out", ~in_learning_part("doc_id")), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
