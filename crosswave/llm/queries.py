@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crosswave.llm import exact_dedup, fingerprint, language_id, mixing, sentencepiece_bpe, sharding, toxicity
+from crosswave.llm import exact_dedup, fingerprint, language_id, mixing, ngram_join, personal_data, sentencepiece_bpe, sharding, toxicity, warc
 from crosswave.llm.common import in_learning_part, text_of
+from crosswave.session import fresh_dir
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -84,6 +85,12 @@ def languages(spark: SparkSession, base: str) -> DataFrame:
     return language_id.identify(out, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near copies to which each document belongs, named by its smallest id."""
+    return ngram_join.near_duplicate_groups(read(spark, base, "documents").select("doc_id", "text")).select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
 def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones."""
     docs = read(spark, base, "documents").select("doc_id", "text")
@@ -91,3 +98,32 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.learn(docs.join(labels, "doc_id"))
     scored = toxicity.score_toxicity(docs.withColumn("held_out", ~in_learning_part("doc_id")), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as read back from newly written web archives."""
+    pages = read(spark, base, "pages")
+    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    path = fresh_dir(spark, "archives")
+    warc.write_archives(warc.with_revisits(pages), path, warc.train_dictionary(pages), archives=8 + size // (64 << 20))
+    return warc.read_archives(spark, path).select(
+        warc.page_id("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_id("refers_to").cast("long").alias("refers_to"))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in each document: how many spans of each kind, and where they are.
+
+    ``base_sha256`` stands for the spans that fixed patterns find, ``spans`` lists all.
+    """
+    docs = read(spark, base, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.learn(docs))
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+    return found.select("doc_id", *counts, F.sha2(written(by_pattern).cast("binary"), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
