@@ -105,3 +105,8 @@ def level_order(code: str | Column) -> list[Column]:
     num = code_number(c)
     rank = F.when(num.isNotNull(), F.lit(0)).when(c.isNotNull(), F.lit(1)).otherwise(F.lit(2))
     return [rank.asc(), num.asc(), c.asc()]
+
+
+def named(name: str) -> Column:
+    """A column by its exact name; a dot in it does not reach into a struct."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -57,7 +57,7 @@ def slugify(label: str | Column, phrases: Sequence[str] = TRUST_PHRASES) -> Colu
     s = F.lower(s)
     s = F.regexp_replace(s, r"[:/&-]|^\s+", "")
     s = F.regexp_replace(s, phrase_pattern(phrases), "")
-    s = F.trim(s)
+    s = F.regexp_replace(s, r"^\s+|\s+$", "")
     s = F.regexp_replace(s, "  ", " ")
     s = F.regexp_replace(s, " ", "_")
     s = F.regexp_replace(s, r"^[a-z]{1,2}[0-9]{1,2}_[0-9]_", "")

@@ -15,12 +15,13 @@ work distributed:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswave.functions.codes import canonical_code, nan_to_null
+from crosswave.functions.codes import canonical_code, named, nan_to_null
+from crosswave.session import materialize
 
 CELL_KEY = ["archive_id", "row_pos", "var_name"]
 RESPONDENT_KEY = ["archive_id", "row_pos"]
@@ -40,8 +41,12 @@ def with_value_code(cells: DataFrame) -> DataFrame:
 
 
 def coded_cells(cells: DataFrame) -> DataFrame:
-    """Distinct cells with their canonical code: archive_id, row_pos, var_name, value_code."""
-    return with_value_code(distinct_cells(cells)).select(*CELL_KEY, "value_code")
+    """Distinct cells with their canonical code: archive_id, row_pos, var_name, value_code.
+
+    Repeats are exact copies, so equal keys have equal codes, and Spark can hash the few
+    columns instead of sorting whole cells.
+    """
+    return with_value_code(cells).select(*CELL_KEY, "value_code").distinct()
 
 
 def strip_labels(cells: DataFrame, missing: DataFrame | None = None) -> DataFrame:
@@ -103,6 +108,7 @@ def role_columns(
     columns: dict[str, Column],
     roles: Sequence[str],
     only_roles: bool = False,
+    recode: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per respondent of ``cells`` with one column per role.
 
@@ -112,10 +118,12 @@ def role_columns(
     ``{"weight": ("weight", nan_to_null("num_code"))}``. Every respondent of
     ``cells`` appears, also those with no cell of any role, unless ``only_roles``:
     then only cells of mapped variables are read, which keeps the aggregation
-    (sort-based, as it takes text values) to the mapped share of the cells.
+    (sort-based, as it takes text values) to the mapped share of the cells. ``recode``
+    adds columns to these cells that the expressions may use.
     """
     joined = cells.join(F.broadcast(role_map.select("archive_id", "var_name", "target_var")),
                         ["archive_id", "var_name"], "inner" if only_roles else "left")
+    joined = recode(joined) if recode else joined
     aggs = [
         F.max(F.when(F.col("target_var") == F.lit(role), expr)).alias(name)
         for name, (role, expr) in columns.items()
@@ -125,15 +133,15 @@ def role_columns(
 
 
 def respondent_roles(cells: DataFrame, role_map: DataFrame, columns: dict[str, Column], roles: Sequence[str],
-                     block: int = CASE_BLOCK) -> DataFrame:
+                     recode: Callable[[DataFrame], DataFrame] | None = None, block: int = CASE_BLOCK) -> DataFrame:
     """Every respondent of ``cells`` with ``caseid`` and one column per role.
 
-    Respondents and their numbers come from a keys-only distinct (hash
-    aggregation); role values from the cells of mapped variables only. Both are
-    keyed by (archive_id, row_pos) and joined.
+    Respondents come from a keys-only distinct that is written once, since numbering
+    them reads it twice; role values come from the cells of mapped variables only. Both
+    are keyed by (archive_id, row_pos) and joined.
     """
-    people = case_ids(cells, block)
-    values = role_columns(cells, role_map, columns, roles, only_roles=True)
+    people = assign_case_ids(materialize(respondents(cells), "respondents"), block)
+    values = role_columns(cells, role_map, columns, roles, only_roles=True, recode=recode)
     return people.join(values, RESPONDENT_KEY, "left")
 
 
@@ -222,8 +230,8 @@ def densify_long(
     ``wave_targets`` lists (archive_id, var) pairs and is bounded by the variable
     map, so it is broadcast. Values absent for a respondent are null.
     """
-    cells = F.array(*[F.struct(F.lit(t).alias("var"), F.col(t).alias("value")) for t in targets])
-    long = respondent_values.select(*[c for c in respondent_values.columns if c not in targets],
+    cells = F.array(*[F.struct(F.lit(t).alias("var"), named(t).alias("value")) for t in targets])
+    long = respondent_values.select(*[named(c) for c in respondent_values.columns if c not in targets],
                                     F.explode(cells).alias("_c"))
     long = long.select(*[c for c in long.columns if c != "_c"], "_c.var", "_c.value")
     return long.join(F.broadcast(wave_targets.select("archive_id", "var")), ["archive_id", "var"], "left_semi")

@@ -99,7 +99,7 @@ def parse_frequency_keys(keys: DataFrame, key: str = "key") -> DataFrame:
     k = F.col(key)
     dot = F.instr(k, ".")
     value = F.when(dot > 0, F.substr(k, dot + 1, F.length(k)))
-    bracket = F.regexp_extract(value, r"^.*\[([^\[\]]*)\]", 1)
+    bracket = F.regexp_extract(value, r"(?s)^.*\[([^\[\]]*)\]", 1)
     has_bracket = value.rlike(r"\[[^\[\]]*\]")
     return keys.select(
         k.alias("key"),
@@ -127,14 +127,21 @@ def codebook(
     cells: DataFrame,
     value_labels: DataFrame,
     labels: DataFrame,
-    limit: int = LEVEL_LIMIT,
+    limit: int | None = LEVEL_LIMIT,
     coded: DataFrame | None = None,
 ) -> DataFrame:
-    """Codebook rows for the variables of ``cells``: labels, levels, counts, positions."""
+    """Codebook rows for the variables of ``cells``: labels, levels, counts, positions.
+
+    With ``limit`` None every level stays, however many a variable has. Positions are then
+    null, since numbering them would gather a variable in one task.
+    """
     coded = coded if coded is not None else coded_cells(cells)
     # The level counts feed the label filter, the guard and the levels: write them once
     # so the cells are read once, and later steps start from a short lineage.
     obs = materialize(observed_levels(coded), "levels")
     freq = value_frequencies(coded, value_labels, obs)
-    levels = format_value_counts(level_positions(kept_levels(freq, limit)))
+    if limit is None:
+        levels = format_value_counts(freq).withColumn("npos", F.lit(None).cast("int"))
+    else:
+        levels = format_value_counts(level_positions(kept_levels(freq, limit)))
     return join_labels_frequencies(labels, levels)

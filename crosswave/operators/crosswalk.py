@@ -146,13 +146,6 @@ def apply_rules(template: DataFrame, rules: Sequence[Rule], status_of_binary: Co
     return template.withColumn("target_value", value).withColumn("status", status)
 
 
-def rule_name(rules: Sequence[Rule]) -> Column:
-    """Name of the first rule that applies to a row, null when none does."""
-    out = None
-    for r in rules:
-        out = F.when(r.applies, F.lit(r.name)) if out is None else out.when(r.applies, F.lit(r.name))
-    return out
-
 
 def status_from_value() -> Column:
     return F.when(F.col("target_value").isNotNull(), F.lit("valid")).otherwise(F.lit("missing"))
@@ -160,7 +153,7 @@ def status_from_value() -> Column:
 
 def level_rows(crosswalk: DataFrame) -> DataFrame:
     """Crosswalk rows that describe a level (a guard-cut variable's label row is not one)."""
-    return crosswalk.where(F.col("npos").isNotNull()) if "npos" in crosswalk.columns else crosswalk
+    return crosswalk.where(F.col("n").isNotNull()) if "n" in crosswalk.columns else crosswalk
 
 
 def duplicate_keys(crosswalk: DataFrame, key: Sequence[str] = XW_KEY) -> DataFrame:
@@ -176,18 +169,17 @@ def check_unique_keys(crosswalk: DataFrame, key: Sequence[str] = XW_KEY) -> None
         raise CrosswalkKeyError(f"crosswalk repeats keys: {shown}")
 
 
-def apply_crosswalk(cells: DataFrame, crosswalk: DataFrame, broadcast: bool = True) -> DataFrame:
+def apply_crosswalk(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Give every cell its target_var, target_value and status; exactly one row per cell.
 
     A null cell code matches the crosswalk's null level. Cells without a crosswalk
     row get status ``unmapped`` and null targets. The crosswalk must be unique on its
-    key; pass ``broadcast=False`` for a crosswalk whose size is not bounded.
+    key. Its size is not bounded, so Spark picks the join by the size it finds.
     """
     cw = level_rows(crosswalk).select(
         F.col("archive_id").alias("_a"), F.col("var_name").alias("_v"), F.col("value_code").alias("_c"),
         "target_var", "target_value", F.lit(True).alias("_hit"),
     )
-    cw = F.broadcast(cw) if broadcast else cw
     cond = (
         (F.col("archive_id") == F.col("_a"))
         & (F.col("var_name") == F.col("_v"))
@@ -207,7 +199,7 @@ def apply_crosswalk(cells: DataFrame, crosswalk: DataFrame, broadcast: bool = Tr
 
 def clean_target_value(c: Column) -> Column:
     """Trim white space; the text NA and an empty text mean missing."""
-    t = F.trim(c)
+    t = F.regexp_replace(c, r"^\s+|\s+$", "")
     return F.when((t == "NA") | (t == ""), F.lit(None).cast("string")).otherwise(t)
 
 
@@ -272,9 +264,3 @@ def replaced_rows(base: DataFrame, merged: DataFrame) -> DataFrame:
         & F.col("value_code").eqNullSafe(F.col("_c"))
     )
     return base.join(m, cond, "inner").drop("_a", "_v", "_c").withColumnRenamed("edit_id", "replaced_by")
-
-
-def ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row per key by ``order`` (small tables only)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")

@@ -2,9 +2,8 @@
 
 Group statistics are aggregations, never windows over a wave or a wave-country
 group: a large group would otherwise sit in one task. Calibration computes the
-group means as a small aggregate (one row per wave and country; country codes are
-crosswalk levels, so at most the level limit per wave) and joins them back with
-a null-safe broadcast join, a null country being a group of its own.
+group means as an aggregate (one row per wave and country) and joins them back with
+a null-safe join, a null country being a group of its own.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ def calibrate(df: DataFrame, weight: str = "weight_repaired", by: Sequence[str]
               out: str = "weight_cal") -> DataFrame:
     """Divide each weight by its group mean (rescaling, not raking); a zero mean gives null."""
     means = df.groupBy(*by).agg(F.avg(weight).alias("_mean_w"))
-    joined = null_safe_join(df, means, list(by))
+    joined = null_safe_join(df, means, list(by), broadcast=False)
     return joined.withColumn(out, F.try_divide(F.col(weight), F.col("_mean_w"))).drop("_mean_w")
 
 
@@ -188,7 +187,8 @@ def trust_scale_ranges(long: DataFrame) -> DataFrame:
     """Per wave and target: answers, smallest and largest value, distinct values.
 
     Trust values stay on their wave's scale (0-1, 0-3 or 0-9); this shows which
-    scale each wave ended on and flags values outside every known scale.
+    scale each wave ended on and flags values outside every known scale. A target without
+    a valid answer has no scale.
     """
     return long.groupBy("archive_id", "var").agg(
         F.count("value").cast("bigint").alias("n"),
@@ -197,6 +197,7 @@ def trust_scale_ranges(long: DataFrame) -> DataFrame:
         F.count_distinct("value").cast("bigint").alias("n_values"),
     ).withColumn(
         "scale",
-        F.when(F.col("max_value") <= 1, F.lit("0-1")).when(F.col("max_value") <= 3, F.lit("0-3"))
+        F.when(F.col("n") == 0, F.lit(None).cast("string")).when(F.col("min_value") < 0, F.lit("out_of_range"))
+        .when(F.col("max_value") <= 1, F.lit("0-1")).when(F.col("max_value") <= 3, F.lit("0-3"))
         .when(F.col("max_value") <= 9, F.lit("0-9")).otherwise(F.lit("out_of_range")),
     )

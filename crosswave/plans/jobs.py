@@ -11,12 +11,13 @@ variable maps that shape the plans.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswave.functions.codes import code_number
+from crosswave.functions.codes import code_number, named
 from crosswave.operators import catalogue, codebook as cb, crosswalk as xw, estimates as est
 from crosswave.operators import profiling, selection as sel
 from crosswave.operators.cells import (
@@ -34,7 +35,10 @@ from crosswave.operators.waves import attach_wave_metadata as attach_waves, fiel
 from crosswave.plans.left_right import HARMONIZED_COLS, LeftRightPlan, read_harmonized, write_harmonized
 from crosswave.plans.trust import TrustPlan
 from crosswave.session import fresh_dir, materialize
-from crosswave.sources.tables import SurveyTables, read_table, SCHEMAS
+from crosswave.sources import stored
+from crosswave.sources.tables import ANSWER_CELLS, SCHEMAS, SurveyTables, read_table
+
+LOG = logging.getLogger(__name__)
 
 
 def tables(spark: SparkSession, base: str) -> SurveyTables:
@@ -81,9 +85,12 @@ def exclude_by_label_patterns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def select_country_variable(spark: SparkSession, base: str) -> DataFrame:
-    """The ISO country variable of every wave."""
+    """The ISO country variable of every wave; waves without one or with several are logged."""
     t = tables(spark, base)
-    return sel.select_country_variable(t.dictionary)
+    found = sel.select_country_variable(t.dictionary)
+    for problem in stored.country_report(sel.country_variable_problems(found, t.dictionary)):
+        LOG.warning(problem)
+    return found
 
 
 def select_weight_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -119,8 +126,9 @@ def restrict_dictionary(spark: SparkSession, base: str) -> DataFrame:
 def resolve_wave_roles(spark: SparkSession, base: str) -> DataFrame:
     """Per left-right wave and role, the source variable names and their number."""
     p = left_right(spark, base)
-    p.validate()
-    return sel.resolve_wave_roles(p.role_map)
+    roles = sel.resolve_wave_roles(p.variable_map)
+    sel.check_roles(roles.collect(), [r["archive_id"] for r in p.waves.collect()], required=["country"], at_most_one=["weight", "id"])
+    return roles
 
 
 def selected_waves(spark: SparkSession, base: str) -> DataFrame:
@@ -242,12 +250,12 @@ def densify_long(spark: SparkSession, base: str) -> DataFrame:
     p = trust(spark, base)
     cw = p.crosswalk()
     people = p.respondents(cw, require_match=True)
-    answered = F.greatest(*[F.coalesce(F.col(f"_has_{t}"), F.lit(False)) for t in ["country", *p.target_names]])
+    answered = F.greatest(*[F.coalesce(named(f"_has_{t}"), F.lit(False)) for t in ["country", *p.target_names]])
     wave_targets = people.select(
         "archive_id",
-        F.explode(F.array(*[F.when(F.col(f"_has_{t}"), F.lit(t)) for t in p.target_names])).alias("var"),
+        F.explode(F.array(*[F.when(named(f"_has_{t}"), F.lit(t)) for t in p.target_names])).alias("var"),
     ).where(F.col("var").isNotNull()).distinct()
-    kept = people.where(answered).select("archive_id", "caseid", "country", *p.target_names)
+    kept = people.where(answered).select("archive_id", "caseid", "country", *map(named, p.target_names))
     return densify(kept, wave_targets, p.target_names).select("archive_id", "caseid", "country", "var", "value")
 
 
@@ -325,22 +333,22 @@ def drop_technical_variables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def crosswalk_template(spark: SparkSession, base: str) -> DataFrame:
-    """The editable left-right crosswalk template."""
-    return left_right(spark, base).template()
+    """The editable left-right crosswalk template, saved as one CSV file and read back."""
+    template = left_right(spark, base).template()
+    path = fresh_dir(spark, "template")
+    stored.save_template(template, path)
+    return stored.read_template(spark, path, template.schema)
 
 
 def codebook_full(spark: SparkSession, base: str) -> DataFrame:
-    """Codebook of every variable of every wave with wave number, year and mid-fieldwork date."""
+    """Codebook of every variable of every wave with dates, stored in one folder for each wave."""
     t = tables(spark, base)
     labels = cb.label_rows(sel.distinct_dictionary(t.dictionary))
     book = cb.codebook(t.cells, t.value_labels, labels)
     dated = attach_waves(book, t.wave_metadata, ("wave", "year", "mid_survey"))
-    return dated.select("archive_id", "wave", "year", "mid_survey", *cb.CODEBOOK_COLS[1:])
-
-
-def write_codebook_full(spark: SparkSession, base: str, path: str, mode: str = "errorifexists") -> None:
-    """Write the multi-wave codebook partitioned by archive_id (Spark save ``mode``)."""
-    codebook_full(spark, base).write.mode(mode).partitionBy("archive_id").parquet(path)
+    shaped = dated.select("archive_id", "wave", "year", "mid_survey", *cb.CODEBOOK_COLS[1:])
+    # One file for each wave: a codebook has fewer than the level limit of rows for each variable.
+    return materialize(shaped.repartition("archive_id"), "codebook", ["archive_id"])
 
 
 # ----- recode rules --------------------------------------------------------------------------------
@@ -564,10 +572,10 @@ def crosswalk_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_crosswalk_edits(spark: SparkSession, base: str) -> DataFrame:
-    """The trust crosswalk with the analysts' latest edits upserted."""
+    """The stored trust crosswalk after merging the analysts' latest edits into it."""
     p = trust(spark, base)
-    base_cw = xw.level_rows(p.crosswalk())
-    return xw.merge_edits(base_cw, p.tables.crosswalk_edits)
+    return stored.merge_into_crosswalk(spark, fresh_dir(spark, "stored-crosswalk"), p.tables.crosswalk_edits,
+                                       xw.level_rows(p.crosswalk()))
 
 
 # ----- catalogue ----------------------------------------------------------------------------------
@@ -595,9 +603,11 @@ def repeated_questions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def append_new_waves(spark: SparkSession, base: str) -> DataFrame:
-    """The dictionary extended by newly published waves."""
+    """The stored dictionary after newly published waves were appended to it."""
     t = tables(spark, base)
-    return catalogue.append_new_waves(t.dictionary, t.dictionary_updates)
+    folder = fresh_dir(spark, "stored-dictionary")
+    sel.distinct_dictionary(t.dictionary).write.parquet(os.path.join(folder, "dictionary"))
+    return stored.extend_dictionary(spark, folder, t.dictionary_updates)
 
 
 def dictionary_revisions(spark: SparkSession, base: str) -> DataFrame:
@@ -638,7 +648,7 @@ def ingest_answer_cells(spark: SparkSession, base: str) -> DataFrame:
     from crosswave.sources.ingest import ingest_answer_cells as ingest
     t = tables(spark, base)
     out = ingest(spark, t.path("answer_cells"), t.dictionary, fresh_dir(spark, "ingest"))
-    return spark.read.parquet(out["clean_path"]).select("archive_id", "row_pos", "var_name", "num_code", "str_code")
+    return spark.read.schema(ANSWER_CELLS).parquet(out["clean_path"]).select(*ANSWER_CELLS.names)
 
 
 # ----- streaming -----------------------------------------------------------------------------------

@@ -8,8 +8,8 @@ Plan, for all waves at once:
 2. profile the mapped non-technical variables into a crosswalk template and fill
    it with the recode rules (country codes pass through; codes above the valid
    maximum are missing);
-3. one pass over the cells of the selected waves: a broadcast join to the map and
-   to the crosswalk, then a single ``groupBy`` per respondent that takes each role;
+3. one pass over the mapped cells of the selected waves: a join to the map and to the
+   crosswalk, then a single ``groupBy`` per respondent that takes each role;
 4. number respondents, attach fieldwork dates, repair and calibrate weights.
 """
 
@@ -152,24 +152,24 @@ class LeftRightPlan:
 
     # --- crosswalk -----------------------------------------------------------------------------
 
-    def codebook(self) -> DataFrame:
+    def codebook(self, limit: int | None) -> DataFrame:
         """Codebook rows (label, levels) of the mapped non-technical variables."""
         labels = label_rows(self.dictionary).join(
             F.broadcast(self.role_map.select("archive_id", "var_name")), ["archive_id", "var_name"], "left_semi"
         )
         coded = coded_cells(self.mapped_cells())
-        return codebook(None, self.tables.value_labels, labels, self.spec.level_limit, coded=coded)
+        return codebook(None, self.tables.value_labels, labels, limit, coded=coded)
 
     def template(self) -> DataFrame:
         """crosswalk_template: codebook rows with target_var, target_value and status empty."""
-        return crosswalk_template(self.codebook(), self.role_map)
+        return crosswalk_template(self.codebook(self.spec.level_limit), self.role_map)
 
     def rules(self):
         return [passthrough_rule(), valid_range_rule(self.spec.valid_max)]
 
     def crosswalk(self) -> DataFrame:
-        """The filled crosswalk with a status per row."""
-        return apply_rules(self.template(), self.rules())
+        """The filled crosswalk with a status per row; it has every level of every variable."""
+        return apply_rules(crosswalk_template(self.codebook(None), self.role_map), self.rules())
 
     # --- respondents -----------------------------------------------------------------------------
 
@@ -180,10 +180,12 @@ class LeftRightPlan:
             F.col("archive_id").alias("_a"), F.col("var_name").alias("_v"), F.col("value_code").alias("_c"),
             F.col("target_value"),
         )
-        cells = self.wave_cells().withColumn("value_code", canonical_code("num_code", "str_code"))
         cond = ((F.col("archive_id") == F.col("_a")) & (F.col("var_name") == F.col("_v"))
                 & F.col("value_code").eqNullSafe(F.col("_c")))
-        recoded = cells.join(F.broadcast(cw), cond, "left")
+
+        def recode(cells: DataFrame) -> DataFrame:
+            return cells.withColumn("value_code", canonical_code("num_code", "str_code")).join(cw, cond, "left")
+
         cols = {
             "country_src": ("country", F.col("value_code")),
             "lr_src": (t, F.col("value_code")),
@@ -192,7 +194,7 @@ class LeftRightPlan:
             "weight_src": ("weight", nan_to_null("num_code")),
             "id": ("id", F.col("value_code")),
         }
-        return respondent_roles(recoded, self.role_map, cols, ["country", t, "weight", "id"])
+        return respondent_roles(self.wave_cells(), self.role_map, cols, ["country", t, "weight", "id"], recode)
 
     def harmonized(self, crosswalk: DataFrame | None = None) -> DataFrame:
         """The harmonized respondent table (one row per kept respondent)."""
@@ -207,7 +209,8 @@ class LeftRightPlan:
             code_number("lr_value").alias("lrscale"),
             "year", "wave", "mid_survey", "timeframe",
         )
-        return calibrate(shaped, weight="weight").select(*HARMONIZED_COLS)
+        # Written once: calibration needs the rows for the group means and again for the result.
+        return calibrate(materialize(shaped, "uncalibrated"), weight="weight").select(*HARMONIZED_COLS)
 
     # --- job ---------------------------------------------------------------------------------------
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crosswave.functions.codes import canonical_code, code_number
+from crosswave.functions.codes import canonical_code, code_number, named
 from crosswave.functions.text import canonicalize, slugify
 from crosswave.operators import selection as sel
 from crosswave.operators.cells import coded_cells, densify_long, respondent_roles
@@ -171,15 +171,15 @@ class TrustPlan:
             F.broadcast(self.role_map.select("archive_id", "var_name")), ["archive_id", "var_name"], "left_semi"
         )
 
-    def codebook(self) -> DataFrame:
+    def codebook(self, limit: int | None) -> DataFrame:
         labels = label_rows(self.dictionary).join(
             F.broadcast(self.role_map.select("archive_id", "var_name")), ["archive_id", "var_name"], "left_semi"
         )
-        return codebook(None, self.tables.value_labels, labels, self.spec.level_limit,
+        return codebook(None, self.tables.value_labels, labels, limit,
                         coded=coded_cells(self.mapped_cells()))
 
     def template(self) -> DataFrame:
-        return crosswalk_template(self.codebook(), self.role_map, technical=())
+        return crosswalk_template(self.codebook(self.spec.level_limit), self.role_map, technical=())
 
     def rules(self):
         s = self.spec
@@ -192,7 +192,9 @@ class TrustPlan:
         ]
 
     def crosswalk(self) -> DataFrame:
-        return apply_rules(self.template(), self.rules(), binary_status(self.spec.binary_missing_codes))
+        """The filled crosswalk; it has every level of every variable."""
+        every = crosswalk_template(self.codebook(None), self.role_map, technical=())
+        return apply_rules(every, self.rules(), binary_status(self.spec.binary_missing_codes))
 
     def recoded_cells(self, crosswalk: DataFrame | None = None) -> DataFrame:
         """Distinct mapped cells with target_var, target_value and status (apply_crosswalk)."""
@@ -219,7 +221,7 @@ class TrustPlan:
         coded = cells.withColumn("value_code", canonical_code("num_code", "str_code"))
         cond = ((F.col("archive_id") == F.col("_a")) & (F.col("var_name") == F.col("_v"))
                 & F.col("value_code").eqNullSafe(F.col("_c")))
-        return coded.join(F.broadcast(cw), cond, "left")
+        return coded.join(cw, cond, "left")
 
     def role_spec(self, require_match: bool = False) -> dict:
         """Per output column: the role it reads and the expression it takes from a recoded cell."""
@@ -238,21 +240,21 @@ class TrustPlan:
         ``_has_<target>`` flags a non-null source code; with ``require_match`` the
         code must also have a crosswalk row (unmapped cells count as absent).
         """
-        recoded = self.recoded_wave_cells(self.wave_cells(), crosswalk)
-        return respondent_roles(recoded, self.role_map, self.role_spec(require_match),
-                                ["country", *self.target_names])
+        people = respondent_roles(self.wave_cells(), self.role_map, self.role_spec(require_match),
+                                  ["country", *self.target_names], lambda cells: self.recoded_wave_cells(cells, crosswalk))
+        return materialize(people, "trust-respondents")
 
     def finish(self, people: DataFrame) -> DataFrame:
         """Long rows from respondents with caseid: each target of their wave that someone answered."""
-        flags = [F.coalesce(F.col(f"_has_{t}"), F.lit(False)) for t in ["country", *self.target_names]]
+        flags = [F.coalesce(named(f"_has_{t}"), F.lit(False)) for t in ["country", *self.target_names]]
         answered = F.greatest(*flags) if len(flags) > 1 else flags[0]
         answered_targets = people.select(
             "archive_id",
             F.explode(F.array(*[
-                F.when(F.col(f"_has_{t}"), F.lit(t)) for t in self.target_names
+                F.when(named(f"_has_{t}"), F.lit(t)) for t in self.target_names
             ])).alias("var"),
         ).where(F.col("var").isNotNull()).distinct()
-        kept = people.where(answered).select("archive_id", "caseid", "country", *self.target_names)
+        kept = people.where(answered).select("archive_id", "caseid", "country", *map(named, self.target_names))
         long = densify_long(kept, answered_targets, self.target_names)
         long = long.withColumn("value", code_number(F.col("value")))
         dated = attach_wave_metadata(long, self.tables.wave_metadata, ("year", "wave"))

@@ -1,27 +1,20 @@
-"""Wave files on disk: discovery, per-wave wide files and labelled statistical files.
+"""Wave files on disk: discovery and per-wave wide files.
 
 Waves arrive as one file per wave in a folder named by the archive ID. Discovery
 lists file names only (``binaryFile`` without selecting ``content``), so no data
 is read. Each wide wave file keeps its own schema; variable and value labels live
 in the column metadata and are lifted into long tables right after the scan.
-Labelled Stata files are parsed on executors, one file per task, into the fixed
-long tables (dictionary, value labels, cells), so harvesting many files scales
-with the cluster.
 """
 
 from __future__ import annotations
 
-import io
-import json
-import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crosswave.sources.tables import ANSWER_CELLS, DICTIONARY, VALUE_LABELS
+from crosswave.sources.tables import DICTIONARY
 
 
 class WaveFileError(ValueError):
@@ -133,150 +126,3 @@ def missing_from_metadata(schema: T.StructType, archive_id: str) -> list[tuple]:
         for code in field.metadata.get("missing_values") or []:
             out.append((archive_id, field.name, str(code)))
     return out
-
-
-# ----- labelled Stata files --------------------------------------------------------------------
-
-HARVEST = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("archive_id", T.StringType()),
-    T.StructField("var_pos", T.IntegerType()),
-    T.StructField("var_name", T.StringType()),
-    T.StructField("var_label", T.StringType()),
-    T.StructField("row_pos", T.LongType()),
-    T.StructField("num_code", T.DoubleType()),
-    T.StructField("str_code", T.StringType()),
-    T.StructField("value_code", T.StringType()),
-    T.StructField("value_label", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
-
-
-def _archive_of(path: str) -> str:
-    name = os.path.basename(path)
-    return name.split("_")[0].split(".")[0]
-
-
-def _harvest_one(path: str, content: bytes, key: str) -> pd.DataFrame:
-    """Parse one Stata file into harvest rows; a parse failure gives one error row."""
-    archive = _archive_of(path)
-    cols = list(HARVEST.names)
-    try:
-        reader = pd.read_stata(io.BytesIO(content), convert_categoricals=False, iterator=True)
-        with reader:
-            var_labels = reader.variable_labels()
-            value_labels = reader.value_labels()
-            label_names = dict(zip(reader._varlist, reader._lbllist)) if hasattr(reader, "_lbllist") else {}
-            data = reader.read()
-    except Exception as exc:
-        # A broken file is recorded as an error row instead of stopping the harvest.
-        return _typed(pd.DataFrame([{**dict.fromkeys(cols), "kind": "error", "archive_id": archive,
-                                     "error": f"{path}: {type(exc).__name__}: {exc}"}], columns=cols))
-    frames = []
-    names = [c for c in data.columns if c != key]
-    dic = pd.DataFrame({
-        "kind": "variable", "archive_id": archive, "var_pos": range(1, len(names) + 1), "var_name": names,
-        "var_label": [var_labels.get(c) or None for c in names],
-    })
-    frames.append(dic)
-    lab_rows = []
-    for c in names:
-        lbl = label_names.get(c) or c
-        for code, text in (value_labels.get(lbl) or {}).items():
-            lab_rows.append({"kind": "label", "archive_id": archive, "var_name": c,
-                             "value_code": str(int(code)) if float(code).is_integer() else str(code),
-                             "value_label": text})
-    if lab_rows:
-        frames.append(pd.DataFrame(lab_rows))
-    rows = data[key].astype("int64") if key in data.columns else pd.Series(range(1, len(data) + 1))
-    for c in names:
-        s = data[c]
-        cell = pd.DataFrame({"kind": "cell", "archive_id": archive, "row_pos": rows.values, "var_name": c})
-        if pd.api.types.is_numeric_dtype(s):
-            cell["num_code"] = s.astype("float64").values
-            cell["str_code"] = None
-        else:
-            cell["num_code"] = None
-            cell["str_code"] = s.astype("object").where(s.notna(), None).values
-        frames.append(cell)
-    out = pd.concat([f for f in frames if len(f)], ignore_index=True).reindex(columns=cols)
-    return _typed(out)
-
-
-_DTYPES = {"var_pos": "Int32", "row_pos": "Int64", "num_code": "float64"}
-
-
-def _typed(frame: pd.DataFrame) -> pd.DataFrame:
-    """Harvest rows with one fixed dtype per column, as the Arrow schema expects."""
-    for c in frame.columns:
-        if c in _DTYPES:
-            frame[c] = frame[c].astype(_DTYPES[c])
-        else:
-            frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
-    return frame
-
-
-def harvest_stata(spark: SparkSession, paths: str | Sequence[str], key: str = "row_pos") -> DataFrame:
-    """Parse labelled Stata files on executors into one long harvest table.
-
-    Each file is read whole by one task. ``kind`` is variable, label, cell or error.
-    """
-    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                yield _harvest_one(path, bytes(content), key)
-
-    return files.select("path", "content").mapInPandas(parse, HARVEST)
-
-
-def harvested_dictionary(harvest: DataFrame) -> DataFrame:
-    return harvest.where("kind = 'variable'").select(*DICTIONARY.names)
-
-
-def harvested_value_labels(harvest: DataFrame) -> DataFrame:
-    return harvest.where("kind = 'label'").select(*VALUE_LABELS.names)
-
-
-def harvested_cells(harvest: DataFrame) -> DataFrame:
-    return harvest.where("kind = 'cell'").select(*ANSWER_CELLS.names)
-
-
-def harvest_errors(harvest: DataFrame) -> DataFrame:
-    return harvest.where("kind = 'error'").select("archive_id", "error")
-
-
-def ingest_stata_waves(spark: SparkSession, paths: str | Sequence[str], out_dir: str,
-                       mode: str = "errorifexists") -> dict[str, str]:
-    """Harvest Stata files and write dictionary, value labels, cells and parse errors as tables (save ``mode``)."""
-    harvest_path = os.path.join(out_dir, "harvest")
-    harvest_stata(spark, paths).write.mode(mode).partitionBy("kind").parquet(harvest_path)
-    h = spark.read.parquet(harvest_path)
-    out = {}
-    for name, fn in (("dictionary", harvested_dictionary), ("value_labels", harvested_value_labels),
-                     ("cells", harvested_cells), ("errors", harvest_errors)):
-        out[name] = os.path.join(out_dir, name)
-        fn(h).write.mode(mode).parquet(out[name])
-    return out
-
-
-def metadata_json(label: str | None, value_labels: dict | None = None) -> dict:
-    """Column metadata for a labelled column of a wide wave file."""
-    md: dict = {}
-    if label is not None:
-        md["label"] = label
-    if value_labels:
-        md["value_labels"] = {str(k): v for k, v in value_labels.items()}
-    return json.loads(json.dumps(md))
-
-
-__all__ = [
-    "codebook_short",
-    "codebook_short_table",
-    "describe_waves",
-    "discover_wave_files",
-    "harvest_stata",
-    "ingest_stata_waves",
-    "wave_to_cells",
-]

@@ -14,9 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosswave.session import materialize
 from crosswave.sources.tables import ANSWER_CELLS, read_table
 
-CELL_KEY = ["archive_id", "row_pos", "var_name"]
+
+# Row positions of a wave that share a file.
+ROWS_PER_FILE = 1 << 17
 
 
 def classify_cells(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def classify_cells(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     joined as a flag table.
     """
     known = dictionary.select("archive_id", "var_name").distinct().withColumn("_known", F.lit(True))
-    distinct = cells.dropDuplicates(CELL_KEY)
+    distinct = cells.distinct()  # repeats are exact copies
     j = distinct.join(F.broadcast(known), ["archive_id", "var_name"], "left")
     inf = F.col("num_code").isin(float("inf"), float("-inf"))
     reason = (
@@ -53,16 +56,17 @@ def ingest_answer_cells(spark: SparkSession, path: str, dictionary: DataFrame, o
     ``mode`` is Spark's save mode for the outputs; re-running into fresh folders gives the same result.
     """
     raw = read_table(spark, path, ANSWER_CELLS)
-    classified = classify_cells(raw, dictionary)
+    # Classified once; both outputs and their counts come from the written result.
+    classified = materialize(classify_cells(raw, dictionary), "classified")
     clean_path = os.path.join(out_dir, "clean")
     quarantine_path = os.path.join(out_dir, "quarantine")
-    clean_cells(classified).write.mode(mode).partitionBy("archive_id").parquet(clean_path)
+    # Few files for each wave, and never a whole wave in one task.
+    block = F.floor(F.col("row_pos") / F.lit(ROWS_PER_FILE))
+    clean_cells(classified).repartition("archive_id", block).write.mode(mode).partitionBy("archive_id").parquet(clean_path)
     quarantined_cells(classified).write.mode(mode).parquet(quarantine_path)
     n_read = raw.count()
-    clean = spark.read.parquet(clean_path)
-    quarantine = spark.read.parquet(quarantine_path)
-    n_clean = clean.count()
-    n_quarantined = quarantine.count()
+    n = classified.agg(F.count_if(F.col("reason").isNull()), F.count("reason")).first()
+    n_clean, n_quarantined = n[0], n[1]
     counts = {
         "read": n_read,
         "clean": n_clean,

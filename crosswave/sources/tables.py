@@ -125,13 +125,15 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read a CSV table with a header line and a declared schema.
 
     The header must name the declared columns; a value that does not parse as its
-    declared type fails the read. Empty fields are null.
+    declared type fails the read. Empty fields are null, quoted empty ones empty text; quotes within a
+    field are doubled.
+    ``multi_line`` allows line breaks in fields, at the price of one task for each file.
     """
-    header = spark.read.option("header", True).csv(path).columns
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise SchemaMismatch(f"{path}: missing column " + ", ".join(missing))
@@ -142,6 +144,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     ])
     df = (
         spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
+        .option("nullValue", "\0")  # no text stands for null, so that a quoted empty field stays empty
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .schema(ordered)
