@@ -103,9 +103,8 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Every page as read back from newly written web archives."""
     pages = read(spark, base, "pages")
-    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     path = fresh_dir(spark, "archives")
-    warc.write_archives(warc.with_revisits(pages), path, warc.train_dictionary(pages), archives=8 + size // (64 << 20))
+    warc.write_archives(warc.with_revisits(pages), path, warc.train_dictionary(pages))
     return warc.read_archives(spark, path).select(
         warc.page_id("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.page_id("refers_to").cast("long").alias("refers_to"))

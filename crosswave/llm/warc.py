@@ -80,9 +80,12 @@ def _urn(page_id: str | None) -> str:
     return f"<urn:page:{page_id}>" if page_id is not None else f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, 'unnumbered')}>"
 
 
-def write_archives(pages: DataFrame, path: str, dictionary: bytes = b"", archives: int = 16,
+def write_archives(pages: DataFrame, path: str, dictionary: bytes = b"", archives: int | None = None,
                    date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write the pages of ``with_revisits`` to about ``archives`` new archives in the new folder ``path``."""
+    """Write the pages of ``with_revisits`` to the new folder ``path``, one archive for each partition.
+
+    ``archives`` deals the pages out anew, to so many archives.
+    """
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         writer = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
@@ -95,7 +98,7 @@ def write_archives(pages: DataFrame, path: str, dictionary: bytes = b"", archive
                     held = []
         yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["frame"])
 
-    dealt = pages.repartition(archives, F.xxhash64("id", "url", "digest"))
+    dealt = pages.repartition(archives, F.xxhash64("id", "url", "digest")) if archives else pages
     (dealt.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
      .write.option("lineSep", BETWEEN).mode("errorifexists").text(path))
 
