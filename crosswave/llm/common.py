@@ -40,3 +40,14 @@ def text_of(name: str) -> Column:
 def in_learning_part(doc_id: str) -> Column:
     """True for the four fifths of the documents from which classifiers may learn."""
     return F.crc32(F.coalesce(col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 != 0
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int, how: str = "inner") -> DataFrame:
+    """Join each row to its group (one row for each ``key``, with the group's ``size``) without a hot task.
+
+    Fewer than 1000 groups can hold more than a thousandth of the ``total`` rows each, so these
+    are broadcast and their rows stay where they are. All others are shuffled by key.
+    """
+    hot = groups.filter(F.col(size) * 1000 > total)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(groups, key, how)
+    return rows.join(F.broadcast(hot), key).unionByName(others)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.llm.common import col, text_of, unused_names, without
+from crosswave.llm.common import col, join_groups, text_of, unused_names, without
 
 BITS_PER_ROW = 16
 MAX_BITS = 1 << 27
@@ -47,9 +47,9 @@ def repeated_bits(docs: DataFrame, text_col: str, words: int) -> DataFrame:
     )
 
 
-def _with_repeat_flag(docs: DataFrame, text_col: str) -> tuple[DataFrame, str]:
+def _with_repeat_flag(docs: DataFrame, text_col: str, rows: int) -> tuple[DataFrame, str]:
     """``docs`` with a column that is false where the text certainly occurs once."""
-    words = _table_words(docs.count())
+    words = _table_words(rows)
     w, b, m, flag = unused_names(docs, "bloom_word", "bloom_bits", "bloom_mask", "bloom_repeated")
     table = repeated_bits(docs, text_col, words).select(F.col("word").alias(w), F.col("bits").alias(b))
     word, first, second = _slots(text_of(text_col), words)
@@ -69,7 +69,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     its rows are kept. Rows that repeat both id and text are marked alike. An empty table gives
     an empty result.
     """
-    flagged, flag = _with_repeat_flag(docs, text_col)
+    total = docs.count()
+    flagged, flag = _with_repeat_flag(docs, text_col, total)
     (sha,) = unused_names(docs, "copy_sha")
     digest = F.sha2(text_of(text_col).cast("binary"), 256)
     rest = without(docs, *RESULT)
@@ -78,7 +79,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.lit(True).alias("kept"), digest.alias("text_sha256"))
     maybe = flagged.filter(F.col(flag)).withColumn(sha, digest)
     groups = maybe.groupBy(sha).agg(F.max(col(id_col)).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    compared = maybe.select(*rest, sha).join(groups, sha).select(
+    compared = join_groups(maybe.select(*rest, sha), groups, sha, "group_size", total).select(
         *rest, "keep_id", "group_size", col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col(sha).alias("text_sha256"))
     return single.unionByName(compared)
@@ -90,7 +91,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Exactly one row stays even where rows repeat both id and text. Copies are reduced on the
     map side before the shuffle, so a text that fills much of the table sends one row a task.
     """
-    flagged, flag = _with_repeat_flag(docs, text_col)
+    flagged, flag = _with_repeat_flag(docs, text_col, docs.count())
     columns = [col(c) for c in docs.columns]
     single = flagged.filter(~F.col(flag)).select(*columns)
     best = (

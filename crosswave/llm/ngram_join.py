@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.llm.arrays import code_points, text_slices
-from crosswave.llm.common import col
+from crosswave.llm.common import col, join_groups
 from crosswave.llm.components import components
 from crosswave.session import materialize
 
@@ -242,11 +242,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     full = _shingled(texts.select("id", "text"), head=False).join(wanted.select("key"), "key", "left_semi")
     full = materialize(full.dropDuplicates(["key"]).select("key", "n", "shingles"), "shingle-full")
     together = components(_linked(full)).withColumnsRenamed({"node": "key"})
-    nodes = sets.filter("n > 0").groupBy("key").agg(F.min("id").alias("first")).join(together, "key", "left")
+    nodes = sets.filter("n > 0").groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    nodes = nodes.join(together, "key", "left")
     group = F.coalesce("component", "key")
     smallest = nodes.groupBy(group.alias("component")).agg(F.min("first").alias("component_id"))
-    of_set = nodes.select("key", group.alias("component")).join(smallest, "component").select("key", "component_id")
+    of_set = nodes.select("key", "copies", group.alias("component")).join(smallest, "component").select("key", "copies", "component_id")
     words = sets.select("id", "n", "key")
     return (
-        words.filter("n > 0").join(of_set, "key").select("id", F.col("n").alias("n_shingles"), "component_id")
+        join_groups(words.filter("n > 0"), of_set, "key", "copies", sets.count()).select("id", F.col("n").alias("n_shingles"), "component_id")
         .unionByName(words.filter("n = 0").select("id", F.col("n").alias("n_shingles"), F.col("id").alias("component_id"))))

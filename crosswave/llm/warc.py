@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswave.llm.common import col, text_of
+from crosswave.llm.common import col, join_groups, text_of
 
 SKIPPABLE = 0x184D2A50
 DICTIONARY = 0x184D2A5D
@@ -47,7 +47,7 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     large = rows.filter(F.octet_length("payload") >= SMALLEST_REVISIT)
     first = large.groupBy("digest").agg(F.min("order").cast("string").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     refers = F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
-    return rows.join(first, "digest", "left").select("id", "url", "payload", "digest", refers)
+    return join_groups(rows, first, "digest", "n", pages.count(), "left").select("id", "url", "payload", "digest", refers)
 
 
 def train_dictionary(pages: DataFrame, html_col: str = "html", sample: int = 400, size: int = 1 << 16) -> bytes:
