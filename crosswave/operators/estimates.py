@@ -79,6 +79,14 @@ def weighted_mean_ci(df: DataFrame, x: str = "lrscale", w: str = "weight_cal", b
     )
 
 
+def correlation(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
+    """Rows and Pearson correlation of ``x`` and ``y`` per group; null where either never varies."""
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))  # corr() fails on a constant group
+    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), ratio))
+    return df.groupBy(*by).agg(F.count("*").alias("n"), F.when(varies, r).alias("correlation"))
+
+
 def weighted_missing_rate(df: DataFrame, x: str = "lrscale", w: str = "weight_cal",
                           by: Sequence[str] = GROUP) -> DataFrame:
     """Weighted share of null answers; null when the weight total is 0 or null."""

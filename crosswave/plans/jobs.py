@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswave.functions.codes import code_number, named
+from crosswave.functions.codes import code_number, named, nan_to_null
 from crosswave.operators import catalogue, codebook as cb, crosswalk as xw, estimates as est
-from crosswave.operators import profiling, selection as sel
+from crosswave.operators import profiling, selection as sel, upkeep
 from crosswave.operators.cells import (
     assign_case_ids as number_cases,
     case_ids,
@@ -651,6 +652,119 @@ def ingest_answer_cells(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(ANSWER_CELLS).parquet(out["clean_path"]).select(*ANSWER_CELLS.names)
 
 
+# ----- upkeep of waves and crosswalks -----------------------------------------------------------
+
+
+def harmonize_by_crosswalk(spark: SparkSession, base: str) -> DataFrame:
+    """Every wave recoded by the analysts' saved crosswalk, stored by wave.
+
+    The crosswalk goes through a CSV file, as analysts edit it. Codes it does not cover are
+    counted in a table of their own.
+    """
+    t = tables(spark, base)
+    saved, path = t.read("stored_crosswalk").distinct(), fresh_dir(spark, "edited-crosswalk")
+    stored.save_template(saved, path, level="value_code")
+    crosswalk = materialize(upkeep.usable_rows(stored.read_template(spark, path, saved.schema)), "usable-crosswalk")
+    xw.check_unique_keys(crosswalk, [*xw.XW_KEY, "target_var"])
+    waves = F.broadcast(crosswalk.select("archive_id").distinct())
+    cells = t.cells.join(waves, "archive_id", "left_semi")
+    long = materialize(upkeep.recode_long(cells, t.read("missing_codes"), crosswalk), "recoded")
+    unmapped = long.where("status = 'unmapped'").groupBy("archive_id", "var_name", "value_code").count()
+    unmapped.write.parquet(fresh_dir(spark, "unmapped-codes"))
+    people = number_cases(materialize(cells.select("archive_id", "row_pos").distinct(), "respondents"))
+    dated = attach_waves(long.join(people, ["archive_id", "row_pos"]), t.wave_metadata, ("year", "wave"))
+    shaped = dated.select("archive_id", "caseid", "country", "var_name", "var", code_number("target_value").alias("value"),
+                          "status", "year", "wave")
+    return materialize(shaped, "harmonized-by-crosswalk", ["archive_id"])
+
+
+def intake_new_waves(spark: SparkSession, base: str) -> DataFrame:
+    """Variables of newly published waves that feed a harmonization, with the wave to copy recodes from."""
+    known, extended = tables(spark, base), tables(spark, base)
+    extended.dictionary = materialize(append_new_waves(spark, base), "extended-dictionary")
+    selected = LeftRightPlan(extended).variable_map.withColumn("job", F.lit("left_right")).unionByName(
+        TrustPlan(extended).variable_map.withColumn("job", F.lit("trust")))
+    old = F.broadcast(known.dictionary.select("archive_id").distinct())
+    latest = selected.join(old, "archive_id", "left_semi").groupBy("job", "target_var").agg(
+        F.max("archive_id").alias("latest_wave"))
+    return selected.join(old, "archive_id", "left_anti").join(latest, ["job", "target_var"], "left").select(
+        "job", "archive_id", "var_pos", "var_name", "var_label", "target_var", "latest_wave")
+
+
+def check_waves(spark: SparkSession, base: str) -> DataFrame:
+    """Problems that would stop or spoil a harmonization, one row per wave and problem."""
+    t = tables(spark, base)
+    spec, words = LeftRightPlan(t).spec, sel.distinct_dictionary(t.dictionary)
+    country, answered = sel.select_country_variable(words), t.cells.select("archive_id").distinct()
+    ids = sel.select_id_candidates(words, spec.id_phrases, spec.id_prefixes, spec.id_exempt_names)
+    dated = fieldwork(t.wave_metadata).where(F.col("mid_survey").isNotNull())
+    targets = select_by_exact_label(spark, base).unionByName(trust(spark, base).named.select(*sel.MAP_COLS))
+    waves = materialize(words.select("archive_id").union(t.wave_metadata.select("archive_id")).union(answered).distinct(), "waves")
+    problems = [
+        upkeep.lacking(waves, country, "no_country"),
+        upkeep.concerning(country, "several_countries", at_least=2),
+        upkeep.lacking(waves, sel.select_weight_candidates(words, spec.weight_labels), "no_weight"),
+        upkeep.lacking(waves, ids, "no_id"),
+        upkeep.concerning(upkeep.doubled_targets(targets), "doubled_target"),
+        upkeep.concerning(upkeep.overlooked_labels(words, spec.target_label), "overlooked_target"),
+        upkeep.lacking(waves, dated, "no_dates"),
+        upkeep.lacking(waves, answered, "no_answers"),
+    ]
+    return reduce(DataFrame.unionByName, problems)
+
+
+def crosswalk_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Levels that no longer match the saved crosswalk."""
+    t = tables(spark, base)
+    return upkeep.crosswalk_diff(t.read("stored_crosswalk"), t.cells, t.value_labels)
+
+
+def codebook_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Codes of repeated questions that changed since the question's previous wave."""
+    t = tables(spark, base)
+    return upkeep.codebook_drift(t.dictionary, t.value_labels)
+
+
+def crosswalk_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every value that each key of the trust crosswalk has held, kept as a table."""
+    p = trust(spark, base)
+    history = upkeep.crosswalk_history(xw.level_rows(p.crosswalk()), p.tables.crosswalk_edits)
+    return materialize(history, "crosswalk-history")
+
+
+def repeated_interviews(spark: SparkSession, base: str) -> DataFrame:
+    """Respondents whose answers equal those of another respondent of their wave."""
+    t = tables(spark, base)
+    country = sel.select_country_variable(t.dictionary).select("archive_id", "var_name", F.lit(True).alias("is_country"))
+    labelled = t.value_labels.select("archive_id", "var_name", F.lit(False).alias("is_country"))
+    questions = country.unionByName(labelled).groupBy("archive_id", "var_name").agg(F.max("is_country").alias("is_country"))
+    return upkeep.repeated_interviews(t.cells, questions)
+
+
+def weighted_trust_trends(spark: SparkSession, base: str, start: int = 2004, countries: list[str] | None = None) -> DataFrame:
+    """Weighted mean trust with its 95% interval per country, wave and institution."""
+    p = trust(spark, base)
+    people = p.respondents(materialize(p.crosswalk(), "crosswalk"))
+    first = first_candidate_per_wave(spark, base).where("target_var = 'weight'").select("archive_id", "var_name")
+    weights = p.wave_cells().join(F.broadcast(first), ["archive_id", "var_name"], "left_semi").groupBy(
+        "archive_id", "row_pos").agg(F.max(nan_to_null("num_code")).alias("weight"))
+    weighed = people.where(p.answered()).join(weights, ["archive_id", "row_pos"], "left").select(
+        "archive_id", "caseid", "country", est.repair_weights("weight").alias("weight"))
+    calibrated = est.calibrate(materialize(weighed, "weights"), weight="weight").select("archive_id", "caseid", "weight_cal")
+    rows = p.finish(people).where(F.col("year") >= start)
+    if countries is not None:
+        rows = rows.where(F.col("country").isin(countries))
+    return est.weighted_mean_ci(rows.join(calibrated, ["archive_id", "caseid"]), x="value",
+                                by=["country", "archive_id", "year", "var"])
+
+
+def trust_by_left_right(spark: SparkSession, base: str) -> DataFrame:
+    """How trust in each institution goes with left-right position, per wave and country."""
+    places = harmonize_left_right(spark, base).where(F.col("lrscale").isNotNull()).select("archive_id", "caseid", "lrscale")
+    both = harmonize_trust(spark, base).where(F.col("value").isNotNull()).join(places, ["archive_id", "caseid"])
+    return est.correlation(both, "value", "lrscale", ["archive_id", "country", "var", "year"])
+
+
 # ----- streaming -----------------------------------------------------------------------------------
 
 

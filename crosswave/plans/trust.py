@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -244,17 +244,20 @@ class TrustPlan:
                                   ["country", *self.target_names], lambda cells: self.recoded_wave_cells(cells, crosswalk))
         return materialize(people, "trust-respondents")
 
+    def answered(self) -> Column:
+        """True for respondents with a code in any mapped variable."""
+        flags = [F.coalesce(named(f"_has_{t}"), F.lit(False)) for t in ["country", *self.target_names]]
+        return F.greatest(*flags) if len(flags) > 1 else flags[0]
+
     def finish(self, people: DataFrame) -> DataFrame:
         """Long rows from respondents with caseid: each target of their wave that someone answered."""
-        flags = [F.coalesce(named(f"_has_{t}"), F.lit(False)) for t in ["country", *self.target_names]]
-        answered = F.greatest(*flags) if len(flags) > 1 else flags[0]
         answered_targets = people.select(
             "archive_id",
             F.explode(F.array(*[
                 F.when(named(f"_has_{t}"), F.lit(t)) for t in self.target_names
             ])).alias("var"),
         ).where(F.col("var").isNotNull()).distinct()
-        kept = people.where(answered).select("archive_id", "caseid", "country", *map(named, self.target_names))
+        kept = people.where(self.answered()).select("archive_id", "caseid", "country", *map(named, self.target_names))
         long = densify_long(kept, answered_targets, self.target_names)
         long = long.withColumn("value", code_number(F.col("value")))
         dated = attach_wave_metadata(long, self.tables.wave_metadata, ("year", "wave"))

@@ -77,6 +77,13 @@ DICTIONARY_UPDATES = T.StructType([
     T.StructField("var_label", T.StringType()),
 ])
 
+STORED_CROSSWALK = T.StructType([
+    T.StructField(name, T.StringType())
+    for name in ("archive_id", "var_name", "value_code", "value_label", "target_var", "target_value")
+])
+
+MISSING_CODES = T.StructType([T.StructField(name, T.StringType()) for name in ("archive_id", "var_name", "value_code")])
+
 SCHEMAS = {
     "var_dictionary": DICTIONARY,
     "wave_metadata": WAVE_METADATA,
@@ -86,6 +93,8 @@ SCHEMAS = {
     "answer_cells": ANSWER_CELLS,
     "crosswalk_edits": CROSSWALK_EDITS,
     "dictionary_updates": DICTIONARY_UPDATES,
+    "stored_crosswalk": STORED_CROSSWALK,
+    "missing_codes": MISSING_CODES,
 }
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "var_dictionary", "wave_metadata", "value_labels", "variable_groups", "countries", "answer_cells",
-    "crosswalk_edits", "dictionary_updates",
+    "crosswalk_edits", "dictionary_updates", "stored_crosswalk", "missing_codes",
 ]
 
 
