@@ -18,13 +18,14 @@ set then shares all but a fifth of its members with a partner, which allows thes
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.llm.arrays import code_points, text_slices
+from crosswave.llm.arrays import SLICE_CHARS, code_points, text_slices
 from crosswave.llm.common import col, join_groups
 from crosswave.llm.components import components
 from crosswave.session import materialize
@@ -47,31 +48,48 @@ def _scramble(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+@lru_cache(maxsize=1)
+def _character_hashes() -> np.ndarray:
+    """A hash for each code point: 0 between words, the same for A to Z as for a to z."""
+    table = _scramble(np.arange(1, 0x110001, dtype=np.uint64))
+    table[65:91] = table[97:123]
+    table[[32, *range(9, 14)]] = 0
+    return table
+
+
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2^bits powers of an odd number and of its inverse, modulo 2^64."""
+    base = int(_MIX)
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full((1 << bits) - 1, x, np.uint64)))
+                 for x in (base, pow(base, -1, 1 << 64)))
+
+
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer than five words is one shingle.
 
     Words end at a space or a control from tab to carriage return; A to Z count as lower case.
     """
-    codes, starts, ends = code_points(texts)
-    gap = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    codes = codes + np.uint32(32) * ((codes >= 65) & (codes <= 90))
+    codes, starts, _ = code_points(texts)
+    chars = _character_hashes()[codes]
+    gap = chars == 0
     first = np.flatnonzero(~gap & np.append(True, gap[:-1]))
     if not len(first):
         return [np.zeros(0, np.uint64)] * len(texts)
-    # A word's hash sums its scrambled characters, each with its place in the word.
-    place = np.arange(len(codes)) - np.repeat(np.append(0, first), np.diff(np.concatenate([[0], first, [len(codes)]])))
-    chars = _scramble(codes.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(21)) + np.uint64(1))
-    chars[gap] = 0
-    words = _scramble(np.add.reduceat(chars, first))
+    # A word's hash is a polynomial of its characters, summed from the slice's start and shifted back.
+    powers, inverse = _powers(max(SLICE_CHARS, len(codes)).bit_length())  # one table serves all usual slices
+    chars *= powers[:len(codes)]
+    words = _scramble(np.add.reduceat(chars, first) * inverse[first])
     edge = np.searchsorted(first, np.append(starts, len(codes)))
     full = max(0, len(words) - WORDS + 1)
     runs = words[:full].copy()
     for n in range(1, WORDS):
         runs = runs * _MIX + words[n:full + n]
-    out = []
+    runs, out = _scramble(runs), []
     for a, b in zip(edge, edge[1:]):
         if b - a >= WORDS:
-            out.append(np.unique(_scramble(runs[a:b - WORDS + 1])))
+            own = np.sort(runs[a:b - WORDS + 1])
+            out.append(own[np.append(True, own[1:] != own[:-1])])
         elif b > a:
             h = np.uint64(b - a)
             for w in words[a:b]:
