@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crosswave.llm import exact_dedup, language_id, mixing, ngram_join, sentencepiece_bpe
 from crosswave.llm.common import in_learning_part
-from crosswave.session import materialize
+from crosswave.session import materialize, number_written_rows
 
 MOST_BROADCAST_IDS = 1 << 20
 
@@ -56,9 +56,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, with an end id."""
+    """The token ids of each document, with an end id, and its position in training from 0.
+
+    The training order is that in which the documents were written, so they must come from files.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepiece_bpe.encode_and_decode(docs, model).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    placed = number_written_rows(docs.select("doc_id", "lang", "source", "text"), "position")
+    return sentencepiece_bpe.encode_and_decode(placed, model).select(
+        "position", "doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [
@@ -71,8 +76,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents`` in ``sf_dir``."""
+    """All stages over the table ``documents`` in ``sf_dir``, sorted by position in training."""
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    return docs.orderBy("position")

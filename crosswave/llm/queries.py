@@ -30,7 +30,8 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words taken from each document by a mix of one and a half times the corpus.
 
     Sources in name order weigh 3, 1 and 2 in turn. Those of weight 3 lead early in training,
-    those of weight 1 late. ``position`` is when a document is first due, from 0 to 1.
+    those of weight 1 late. ``position`` is when a document is first due, from 0 to 1. The rows
+    are range-sorted by it; documents that the mix leaves out come last.
     """
     docs = read(spark, base, "documents").select("doc_id", "source", "text")
     by_name = Window.orderBy(F.col("source").asc_nulls_last())  # one row for each source
@@ -42,7 +43,7 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     mixed = mixing.mix(docs, mixing.plan_targets(sources, total=1.5, at_most=2.0))
     taken = F.aggregate("takes", F.lit(0).cast("long"), lambda n, t: n + t["words"])
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"),
-                        F.get("takes", F.lit(0))["position"].alias("position"))
+                        F.get("takes", F.lit(0))["position"].alias("position")).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def tokenized(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:

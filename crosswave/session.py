@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -68,3 +68,23 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def number_written_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df``, read from files that Spark wrote, with each row's place in the written order.
+
+    The column ``name`` counts from 0. Spark reads files by size, so the order of a sorted table
+    is lost unless it is taken from the numbers in the file names and the rows' places in them.
+    """
+    meta = df.metadataColumn("_metadata")
+
+    def number(pattern: str) -> Column:
+        return F.regexp_extract("written_file", pattern, 1).try_cast("long")
+
+    in_order = Window.orderBy(number(r"^part-(\d+)"), number(r"-c(\d+)"), "written_file")  # one row for each file
+    files = (
+        df.select(meta["file_name"].alias("written_file")).groupBy("written_file").agg(F.count("*").alias("n"))
+        .select("written_file", (F.sum("n").over(in_order) - F.col("n")).alias("written_before")))
+    placed = df.withColumns({"written_file": meta["file_name"], name: meta["row_index"]})
+    return placed.join(F.broadcast(files), "written_file").withColumn(
+        name, F.col(name) + F.col("written_before")).drop("written_file", "written_before")

@@ -9,9 +9,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from crosswave.llm import ngram_join, personal_data, warc
+from crosswave.llm import ngram_join, personal_data, queries, warc
 from crosswave.llm.tagger import Tagger
 
 
@@ -148,3 +149,20 @@ def test_pipeline_keeps_one_document_of_each_group(spark, data_dir):
     got = Counter(r["doc_id"] for r in corpus_pipeline.run(spark, base).collect())
     groups = {r["component_id"] for r in ngram_join.near_duplicate_groups(docs).collect()}
     assert 0.95 * len(groups) <= len(got) <= len(groups) and set(got.values()) <= {1, 2}
+
+
+def test_token_ids_keep_the_training_order_of_many_files(spark, tmp_path):
+    """Later files are larger, and Spark reads large files first."""
+    ids = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("s").alias("source"),
+                                  F.expr("repeat(sha2(string(id), 256), int(id / 50) + 1)").alias("text"))
+    ids.repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "sorted"))
+    docs = spark.read.parquet(str(tmp_path / "sorted"))
+    assert [r["doc_id"] for r in docs.select("doc_id").collect()] != list(range(600))
+    got = {r["doc_id"]: r["position"] for r in corpus_pipeline.token_ids(spark, docs, "").collect()}
+    assert got == {i: i for i in range(600)}
+
+
+def test_mixed_documents_come_in_order(spark, data_dir):
+    got = [r["position"] for r in queries.source_mix(spark, os.path.join(data_dir, "sf0.001")).collect()]
+    due = [p for p in got if p is not None]
+    assert due == sorted(due) and got[:len(due)] == due
