@@ -20,9 +20,13 @@ MOST_BROADCAST_IDS = 1 << 20
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, in which no language can be told."""
+    """Drop documents without a letter, in which no language can be told.
+
+    Without labels to learn from, every language is unknown. Documents with a letter stay all the same.
+    """
     model = language_id.learn(docs.filter(in_learning_part("doc_id")))
-    found = language_id.identify(docs, model).filter(F.col("lang_pred") != language_id.UNKNOWN)
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    found = language_id.identify(docs, model).filter((F.col("lang_pred") != language_id.UNKNOWN) | has_letter)
     return found.select(*docs.columns)
 
 

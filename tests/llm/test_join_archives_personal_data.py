@@ -166,3 +166,9 @@ def test_mixed_documents_come_in_order(spark, data_dir):
     got = [r["position"] for r in queries.source_mix(spark, os.path.join(data_dir, "sf0.001")).collect()]
     due = [p for p in got if p is not None]
     assert due == sorted(due) and got[:len(due)] == due
+
+
+def test_unlabelled_documents_with_a_letter_stay(spark):
+    texts = ["plain words", "漢字", "7 é", "", None, "12 + 3", " \n"]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2}
