@@ -75,6 +75,13 @@ class Lookup:
             rest[first] = False
             keys, values, factor = keys[rest], values[rest], (factor * 0xD1342543DE82EF95 + 2) % (1 << 64) | 1
 
+    def __reduce__(self):
+        """Only keys and values are sent to other processes; the slots, mostly empty, are filled again there."""
+        empty = np.zeros(0, np.uint64), np.zeros(0, self.dtype)
+        full = [(held[at], value[at]) for _, _, held, value in self.levels for at in [np.flatnonzero(held)]]
+        keys, values = zip(empty, *full, strict=True)
+        return Lookup, (np.concatenate(keys), np.concatenate(values), self.missing)
+
     @staticmethod
     def _slot(keys: np.ndarray, factor: int, bits: int) -> np.ndarray:
         return ((keys ^ (keys >> np.uint64(31))) * np.uint64(factor)) >> np.uint64(64 - bits)
