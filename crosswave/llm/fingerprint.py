@@ -1,6 +1,9 @@
 """Document fingerprints by Order MinHash.
 
-A text is read as overlapping runs of three words (k-mers). Each k-mer is numbered by
+A text is read as overlapping runs of three tokens (k-mers). Tokens are words, but single characters
+at the start of a text and in long words, so that short texts and scripts without spaces have
+k-mers enough. What a token is depends only on its place and word, never on the rest of the text,
+so any two texts can be compared. Each k-mer is numbered by
 occurrence, so a repeated one counts as often as it stands. The k-mers with the smallest hashes
 are selected and put back into text order, and each two neighbours are hashed together. Two
 texts share such a pair only if they share both k-mers in the same order, so the overlap of
@@ -17,6 +20,9 @@ from crosswave.llm.common import col, text_of, unused_names, without
 SELECTED = 64
 POSITION_BITS = 28
 BLOCKS = 4096
+HEAD_CHARS = 64
+LONG_WORD_BYTES = 24  # eight characters of a script such as Chinese or Thai
+SPACE = r"[\x20\x09-\x0D]+"
 _LOW = (1 << POSITION_BITS) - 1
 RESULT = ("n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
 
@@ -26,10 +32,20 @@ def _packed(h: Column, position: Column) -> Column:
     return h.bitwiseAND(F.lit(~_LOW)).bitwiseOR(position.cast("long"))
 
 
+def _tokens(text: Column) -> Column:
+    """The characters of the first ``HEAD_CHARS``, then words, the long ones as characters."""
+    def units(word: Column) -> Column:
+        return F.when(F.octet_length(word) > LONG_WORD_BYTES, F.split(word, "")).otherwise(F.array(word))
+
+    head = F.filter(F.split(F.substring(text, 1, HEAD_CHARS), ""), lambda c: ~c.rlike(SPACE))
+    rest = F.split(F.substring(text, HEAD_CHARS + 1, (1 << 31) - 1), SPACE)
+    return F.concat(head, F.flatten(F.transform(rest, units)))
+
+
 def add_fingerprint(df: DataFrame, text: Column, name: str, selected: int = SELECTED) -> DataFrame:
     """``df`` with the fingerprint of ``text``: a sorted array of distinct pair hashes.
 
-    A text of fewer than three words is one k-mer; an empty text has the fingerprint of the
+    A text of fewer than three tokens is one k-mer; an empty text has the fingerprint of the
     empty k-mer. Each step is a column of its own, so that it is computed once a row.
     """
     words, kmers, starts, picked = unused_names(df, "omh_words", "omh_kmers", "omh_starts", "omh_picked")
@@ -44,7 +60,7 @@ def add_fingerprint(df: DataFrame, text: Column, name: str, selected: int = SELE
             F.xxhash64(F.shiftright(F.get(k, i), POSITION_BITS), i - start), F.get(k, i).bitwiseAND(F.lit(_LOW))))
 
     at = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(w) - 3))
-    df = df.withColumn(words, F.split(text, r"[\x20\x09-\x0D]+"))
+    df = df.withColumn(words, _tokens(text))
     df = df.withColumn(kmers, F.sort_array(F.transform(at, lambda i: _packed(
         F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)), i))))
     df = df.withColumn(starts, F.filter(F.sequence(F.lit(0), F.size(k) - 1), lambda i: (i == 0) | ~same(i)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -165,3 +166,16 @@ def test_fingerprints_see_order_repetition_and_edits(spark):
     near = {r["name"]: r["n"] for r in df.select("name", fingerprint.likeness(F.col("x"), F.col("y")).alias("n")).collect()}
     assert near["same"] == 1 and near["reversed"] == 0
     assert 0.5 < near["edited"] < 1 and near["twice"] < 0.9 and near["edited"] > near["twice"]
+
+
+def test_fingerprints_follow_edits_in_short_texts_and_without_spaces(spark):
+    """Half of each text is kept, or only one character changed; the long ones are random characters."""
+    rng = random.Random(5)
+    han, thai = ("".join(chr(rng.randrange(a, b)) for _ in range(1200)) for a, b in ((0x4E00, 0x9000), (0x0E01, 0x0E2F)))
+    rows = [(t, t[:len(t) // 2] + other[:len(t) // 2], t[:-2] + "#" + t[-1:], other) for t, other in (
+        (han, han[::-1]), (thai, thai[::-1]), ("three short words", "quite another text"), ("abcdefghijklm" * 2, "zyxwvutsrqpon" * 2))]
+    df = spark.createDataFrame(rows, "a string, half string, typo string, other string")
+    for name in df.columns:
+        df = fingerprint.add_fingerprint(df, F.col(name), f"{name}_print")
+    near = df.select(*[fingerprint.likeness(F.col("a_print"), F.col(f"{x}_print")).alias(x) for x in ("half", "typo", "other")]).collect()
+    assert all(0.1 < r["half"] < r["typo"] < 1 and r["other"] < 0.1 for r in near), near
