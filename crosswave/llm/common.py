@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosswave.session import materialize
+
 # Characters between words: space and the controls from tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,3 +53,23 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     hot = groups.filter(F.col(size) * 1000 > total)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(groups, key, how)
     return rows.join(F.broadcast(hot), key).unionByName(others)
+
+
+def place_in_group(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with ``place``, their number in their group from 0, and ``group_rows``, the group's size.
+
+    Ranges of the whole sorted table are numbered on their own and shifted by the rows of the same
+    group in earlier ranges, so no task holds a large group. The sorted table is written to the
+    shared work folder first, which fixes the places of equal rows. ``group`` must not be null.
+    """
+    by = [group, *order]
+    mark, part, first, shift = unused_names(rows, "row_mark", "row_range", "range_first", "range_shift")
+    marked = materialize(rows.repartitionByRange(*by).sortWithinPartitions(*by)
+                         .withColumn(mark, F.monotonically_increasing_id()), "in-order")
+    marked = marked.withColumn(part, F.shiftright(mark, 33))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = marked.groupBy(group, part).agg(F.min(mark).alias(first), F.count(F.lit(1)).alias("n")).select(
+        group, part, first, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(shift), F.sum("n").over(whole).alias("group_rows"))
+    return marked.join(ranges, [group, part]).withColumn(
+        "place", F.col(mark) - F.col(first) + F.col(shift)).drop(mark, part, first, shift)

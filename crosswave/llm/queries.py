@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crosswave.llm import exact_dedup, fingerprint, language_id, mixing, ngram_join, personal_data, sentencepiece_bpe, sharding, toxicity, warc
+from crosswave.llm import embedding_dedup, exact_dedup, fingerprint, language_id, mixing, ngram_join, personal_data, sentencepiece_bpe, sharding, toxicity, warc
 from crosswave.llm.common import in_learning_part, text_of
 from crosswave.session import fresh_dir
 
@@ -101,6 +101,12 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def embedding_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The near duplicates of each embedding within its label, and which one of each group stays."""
+    vectors = read(spark, base, "embeddings").select("vec_id", "label", "embedding")
+    return embedding_dedup.near_duplicates(vectors).select("vec_id", "n_links", "component_id", "kept")
+
+
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Every page as read back from newly written web archives."""
     pages = read(spark, base, "pages")
