@@ -96,7 +96,7 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones."""
     docs = read(spark, base, "documents").select("doc_id", "text")
     labels = read(spark, base, "labels").filter(in_learning_part("doc_id")).select("doc_id", "toxic")
-    model = toxicity.learn(docs.join(labels, "doc_id"))
+    model = toxicity.learn(docs, labels)
     scored = toxicity.score_toxicity(docs.withColumn("held_out", ~in_learning_part("doc_id")), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
