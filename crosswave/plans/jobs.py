@@ -732,13 +732,17 @@ def crosswalk_history(spark: SparkSession, base: str) -> DataFrame:
     return materialize(history, "crosswalk-history")
 
 
+def comparable_questions(t: SurveyTables) -> DataFrame:
+    """(archive_id, var_name, is_country): the labelled and country variables, by which interviews are compared."""
+    country = sel.select_country_variable(t.dictionary).select("archive_id", "var_name", F.lit(True).alias("is_country"))
+    labelled = t.value_labels.select("archive_id", "var_name", F.lit(False).alias("is_country"))
+    return country.unionByName(labelled).groupBy("archive_id", "var_name").agg(F.max("is_country").alias("is_country"))
+
+
 def repeated_interviews(spark: SparkSession, base: str) -> DataFrame:
     """Respondents whose answers equal those of another respondent of their wave."""
     t = tables(spark, base)
-    country = sel.select_country_variable(t.dictionary).select("archive_id", "var_name", F.lit(True).alias("is_country"))
-    labelled = t.value_labels.select("archive_id", "var_name", F.lit(False).alias("is_country"))
-    questions = country.unionByName(labelled).groupBy("archive_id", "var_name").agg(F.max("is_country").alias("is_country"))
-    return upkeep.repeated_interviews(t.cells, questions)
+    return upkeep.repeated_interviews(t.cells, comparable_questions(t))
 
 
 def weighted_trust_trends(spark: SparkSession, base: str, start: int = 2004, countries: list[str] | None = None) -> DataFrame:

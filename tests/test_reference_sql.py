@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from crosswave.plans import jobs
+from crosswave.plans import analysis, jobs
 from crosswave.plans.sql import reference_sql
 
 SQL = reference_sql()
@@ -13,7 +13,7 @@ SQL = reference_sql()
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, sf001, name):
-    got = rows_of_spark(getattr(jobs, name)(spark, sf001))
+    got = rows_of_spark(getattr(analysis if hasattr(analysis, name) else jobs, name)(spark, sf001))
     want = rows_of_duck(duck(sf001), SQL[name])
     assert not diff(got, want), diff(got, want)
 
