@@ -43,10 +43,9 @@ def with_value_code(cells: DataFrame) -> DataFrame:
 def coded_cells(cells: DataFrame) -> DataFrame:
     """Distinct cells with their canonical code: archive_id, row_pos, var_name, value_code.
 
-    Repeats are exact copies, so equal keys have equal codes, and Spark can hash the few
-    columns instead of sorting whole cells.
+    Repeats are exact copies, so they are removed before the codes are written as text.
     """
-    return with_value_code(cells).select(*CELL_KEY, "value_code").distinct()
+    return with_value_code(cells.select(*CELL_KEY, "num_code", "str_code").distinct()).select(*CELL_KEY, "value_code")
 
 
 def strip_labels(cells: DataFrame, missing: DataFrame | None = None) -> DataFrame:
@@ -212,15 +211,6 @@ def pivot_targets(
     return mapped.groupBy(*keys).agg(*aggs).select(*keys, *carry, *targets)
 
 
-def stack_waves(tables: dict[str, DataFrame]) -> DataFrame:
-    """Union per-wave tables by name, absent columns as null, ``archive_id`` naming the origin."""
-    parts = [df.withColumn("archive_id", F.lit(wave)) for wave, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
-
-
 def densify_long(
     respondent_values: DataFrame, wave_targets: DataFrame, targets: Sequence[str], extra: Sequence[str] = ()
 ) -> DataFrame:

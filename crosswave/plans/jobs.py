@@ -28,14 +28,13 @@ from crosswave.operators.cells import (
     densify_long as densify,
     pivot_targets as pivot,
     project_wave_variables as project,
-    stack_waves as stack,
     strip_labels as strip,
     unpivot_responses as unpivot,
 )
 from crosswave.operators.waves import attach_wave_metadata as attach_waves, fieldwork
 from crosswave.plans.left_right import HARMONIZED_COLS, LeftRightPlan, read_harmonized, write_harmonized
 from crosswave.plans.trust import TrustPlan
-from crosswave.session import fresh_dir, materialize
+from crosswave.session import fresh_dir, in_wave_files, materialize
 from crosswave.sources import stored
 from crosswave.sources.tables import ANSWER_CELLS, SCHEMAS, SurveyTables, read_table
 
@@ -228,22 +227,12 @@ def pivot_targets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stack_waves(spark: SparkSession, base: str) -> DataFrame:
-    """pivot_targets computed per wave and stacked by column name."""
-    p = left_right(spark, base)
-    # Written once, partitioned by wave: each per-wave branch then reads one partition.
-    rec = materialize(_recoded_with_carry(spark, base), "recoded", ["archive_id"])
-    present = (
-        rec.where(F.col("target_var").isNotNull()).select("archive_id", "target_var").distinct().collect()
-    )
-    targets: dict[str, list[str]] = {}
-    for r in present:
-        targets.setdefault(r["archive_id"], []).append(r["target_var"])
-    parts = {}
-    for wave in sorted(targets):
-        ts = [t for t in ["country", p.spec.target] if t in targets[wave]]
-        parts[wave] = pivot(rec.where(F.col("archive_id") == wave), ts, carry=["id", "weight"]).drop("archive_id")
-    out = stack(parts)
-    return out.select("archive_id", "caseid", "id", "weight", "country", p.spec.target)
+    """The pivoted waves in one table; a target that a wave lacks is null there.
+
+    One grouping by wave and respondent pivots all waves at once, so the plan stays the same
+    however many waves there are.
+    """
+    return pivot_targets(spark, base).select("archive_id", "caseid", "id", "weight", "country", "lrscale")
 
 
 def densify_long(spark: SparkSession, base: str) -> DataFrame:
@@ -675,7 +664,7 @@ def harmonize_by_crosswalk(spark: SparkSession, base: str) -> DataFrame:
     dated = attach_waves(long.join(people, ["archive_id", "row_pos"]), t.wave_metadata, ("year", "wave"))
     shaped = dated.select("archive_id", "caseid", "country", "var_name", "var", code_number("target_value").alias("value"),
                           "status", "year", "wave")
-    return materialize(shaped, "harmonized-by-crosswalk", ["archive_id"])
+    return materialize(in_wave_files(shaped), "harmonized-by-crosswalk", ["archive_id"])
 
 
 def intake_new_waves(spark: SparkSession, base: str) -> DataFrame:

@@ -37,7 +37,7 @@ from crosswave.operators.crosswalk import (
 from crosswave.operators.estimates import calibrate, repair_weights, weights_check
 from crosswave.operators.waves import attach_wave_metadata
 from crosswave.plans.spec import LEFT_RIGHT, LeftRightSpec
-from crosswave.session import materialize
+from crosswave.session import in_wave_files, materialize
 from crosswave.sources.tables import SurveyTables
 
 HARMONIZED_COLS = [
@@ -228,7 +228,7 @@ class LeftRightPlan:
         check_unique_keys(level_rows(cw))
         cw.write.mode(mode).parquet(paths["crosswalk"])
         stored = self.spark.read.parquet(paths["crosswalk"])
-        self.harmonized(stored).write.mode(mode).partitionBy("archive_id").parquet(paths["harmonized"])
+        write_harmonized(self.harmonized(stored), paths["harmonized"], mode)
         harm = read_harmonized(self.spark, paths["harmonized"])
         weights_check(harm).write.mode(mode).parquet(paths["weights_check"])
         return paths
@@ -251,7 +251,7 @@ HARMONIZED_SCHEMA = T.StructType([
 
 def write_harmonized(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a harmonized table partitioned by archive_id (Spark save ``mode``; an existing table is kept by default)."""
-    df.write.mode(mode).partitionBy("archive_id").parquet(path)
+    in_wave_files(df).write.mode(mode).partitionBy("archive_id").parquet(path)
 
 
 def read_harmonized(spark, path: str, schema: T.StructType = HARMONIZED_SCHEMA) -> DataFrame:

@@ -46,7 +46,7 @@ from crosswave.operators.crosswalk import (
 from crosswave.operators.waves import attach_wave_metadata, first_year
 from crosswave.plans.left_right import MAP_SCHEMA
 from crosswave.plans.spec import TRUST, TrustSpec
-from crosswave.session import materialize
+from crosswave.session import in_wave_files, materialize
 from crosswave.sources.tables import SurveyTables
 
 LONG_COLS = ["archive_id", "caseid", "country", "var", "value", "year", "wave"]
@@ -280,7 +280,7 @@ class TrustPlan:
         stored = self.spark.read.parquet(paths["crosswalk"])
         self.unmapped_cells(stored).groupBy("archive_id", "var_name").count() \
             .write.mode(mode).parquet(paths["unmapped"])
-        self.long(stored).write.mode(mode).partitionBy("archive_id").parquet(paths["harmonized_long"])
+        in_wave_files(self.long(stored)).write.mode(mode).partitionBy("archive_id").parquet(paths["harmonized_long"])
         return paths
 
 

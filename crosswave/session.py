@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+RESPONDENTS_PER_FILE = 1 << 17
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, split_bytes: str = "2m") -> SparkSession:
     """A local session with adaptive execution on and the web UI off.
 
@@ -70,6 +73,15 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
+def in_wave_files(df: DataFrame, number: str = "caseid") -> DataFrame:
+    """``df`` dealt out so that ``write.partitionBy("archive_id")`` writes few files for each wave.
+
+    ``number`` numbers a wave's respondents or their places in its file. Each ``RESPONDENTS_PER_FILE``
+    of them share a file, so no task writes a whole large wave and no wave gets a file from every task.
+    """
+    return df.repartition("archive_id", F.floor(F.col(number) / F.lit(RESPONDENTS_PER_FILE)))
+
+
 def number_written_rows(df: DataFrame, name: str) -> DataFrame:
     """``df``, read from files that Spark wrote, with each row's place in the written order.
 

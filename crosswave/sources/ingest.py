@@ -14,14 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswave.session import materialize
+from crosswave.session import in_wave_files, materialize
 from crosswave.sources.tables import ANSWER_CELLS, read_table
 
 
-# Row positions of a wave that share a file.
-ROWS_PER_FILE = 1 << 17
-
-
 def classify_cells(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct cells with a ``reason`` column, null for a clean cell.
 
@@ -60,9 +56,7 @@ def ingest_answer_cells(spark: SparkSession, path: str, dictionary: DataFrame, o
     classified = materialize(classify_cells(raw, dictionary), "classified")
     clean_path = os.path.join(out_dir, "clean")
     quarantine_path = os.path.join(out_dir, "quarantine")
-    # Few files for each wave, and never a whole wave in one task.
-    block = F.floor(F.col("row_pos") / F.lit(ROWS_PER_FILE))
-    clean_cells(classified).repartition("archive_id", block).write.mode(mode).partitionBy("archive_id").parquet(clean_path)
+    in_wave_files(clean_cells(classified), "row_pos").write.mode(mode).partitionBy("archive_id").parquet(clean_path)
     quarantined_cells(classified).write.mode(mode).parquet(quarantine_path)
     n_read = raw.count()
     n = classified.agg(F.count_if(F.col("reason").isNull()), F.count("reason")).first()

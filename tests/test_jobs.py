@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -23,6 +26,20 @@ def test_stack_waves_equals_pivot(spark, base):
     assert rows_of_spark(jobs.stack_waves(spark, base)) == rows_of_spark(jobs.pivot_targets(spark, base))
 
 
+def test_harmonized_tables_have_few_files_for_each_wave(spark, base, tmp_path):
+    plan = jobs.left_right(spark, base)
+    paths = plan.run(str(tmp_path / "left_right")), jobs.trust(spark, base).run(str(tmp_path / "trust"))
+    for path in (paths[0]["harmonized"], paths[1]["harmonized_long"]):
+        files = Counter(os.path.dirname(f) for f in glob.glob(path + "/archive_id=*/*.parquet"))
+        assert len(files) > 10 and set(files.values()) == {1}
+
+
+def test_the_plan_of_stacked_waves_does_not_grow_with_the_waves(spark, base):
+    plan = jobs.stack_waves(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert jobs.left_right(spark, base).waves.count() > 50
+    assert plan.count("\n") < 150, "a branch for each wave would take several lines each"
+
+
 def test_apply_crosswalk_keeps_every_cell(spark, base):
     cells = jobs.unpivot_responses(spark, base)
     applied = jobs.apply_crosswalk(spark, base)
