@@ -33,6 +33,7 @@ from crosswave.session import materialize
 WORDS = 5
 FREQUENT = 16
 BLOCK = 256
+HEAD_SHIFT = np.uint64(20)
 BROADCAST_ROWS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -106,7 +107,11 @@ def _set_key(h: np.ndarray) -> int:
 
 
 def _shingled(docs: DataFrame, head: bool) -> DataFrame:
-    """(id, n, key, shingles) of the documents (id, text); ``head`` leaves the extended prefix in hash order."""
+    """(id, n, key, shingles) of the documents (id, text); ``head`` leaves the extended prefix in hash order.
+
+    The hashes of a prefix are cut to 44 bits, as they only show which shingles are lonely. Two that
+    look alike keep a set in the join that could have been left out, no more.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
@@ -114,7 +119,7 @@ def _shingled(docs: DataFrame, head: bool) -> DataFrame:
                 n = np.fromiter(map(len, found), np.int64, len(found))
                 keys = [_set_key(h) for h in found]
                 if head:
-                    found = [h[:_spare(len(h)) + len(h) // 10 + 4] for h in found]
+                    found = [h[:_spare(len(h)) + len(h) // 10 + 4] >> HEAD_SHIFT for h in found]
                 offsets = np.cumsum([0, *map(len, found)])
                 values = np.concatenate(found).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -226,11 +231,10 @@ def _compare(rows: DataFrame) -> DataFrame:
 
 def _linked(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect the alike ones among the distinct sets (key, n, shingles)."""
-    tokens = sets.select("key", "n", F.explode("shingles").alias("h"))
+    tokens = sets.select("key", F.explode("shingles").alias("h"))
     common = tokens.groupBy("h").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
-    ordered = tokens.join(common, "h").groupBy("key", "n").agg(
-        F.sort_array(F.collect_list(F.struct("df", "h"))).alias("shared"))
-    hubs = materialize(_index_keys(ordered), "shingle-hubs")
+    ordered = tokens.join(common, "h").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("df", "h"))).alias("shared"))
+    hubs = materialize(_index_keys(ordered.join(sets.select("key", "n"), "key").select("key", "n", "shared")), "shingle-hubs")
     centre = hubs.groupBy("hub").agg(F.min("key").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     clusters = components(hubs.join(centre, "hub").select(F.col("key").alias("a"), "b").filter("a <> b"))
     clusters = materialize(clusters.withColumnsRenamed({"node": "key", "component": "cluster"}), "shingle-clusters")
