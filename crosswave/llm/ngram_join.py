@@ -129,10 +129,10 @@ def _shingled(docs: DataFrame, head: bool) -> DataFrame:
     return docs.mapInArrow(sets, f"id {docs.schema['id'].dataType.simpleString()}, n long, key long, shingles array<long>")
 
 
-def _may_have_partner(sets: DataFrame) -> DataFrame:
-    """(key, id): one document for each distinct set that has at most a fifth of lonely shingles."""
+def _may_have_partner(sets: DataFrame, heads: DataFrame) -> DataFrame:
+    """(key, id): one document for each distinct set that has at most a fifth of lonely shingles among its ``heads``."""
     lonely = (
-        sets.select("key", F.explode("shingles").alias("h")).groupBy("h")
+        heads.select("key", F.explode("shingles").alias("h")).groupBy("h")
         .agg(F.min("key").alias("key"), F.max("key").alias("other")).filter("key = other")
         .groupBy("key").agg(F.count(F.lit(1)).alias("lonely")))
     nodes = sets.filter("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
@@ -256,8 +256,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     included. Null ids are never the smallest; a group of null ids only has a null component.
     """
     given = docs.select(col(id_col).alias("id"), col(text_col).alias("text"))
-    sets = materialize(_shingled(given, head=True), "shingle-sets")
-    wanted = materialize(_may_have_partner(sets), "shingle-nodes")
+    heads = _shingled(given, head=True)  # computed twice, since a table of them would be half as large as the texts
+    sets = materialize(heads.select("id", "n", "key"), "shingle-sets")
+    wanted = materialize(_may_have_partner(sets, heads), "shingle-nodes")
     small = wanted.count() <= BROADCAST_ROWS
     picked = wanted.select("id", F.col("key").alias("wanted"))
     texts = given.join(F.broadcast(picked) if small else picked, given["id"].eqNullSafe(picked["id"])).select(given["id"], "text", "wanted")
