@@ -78,6 +78,33 @@ def crosswalk_history(generated: DataFrame, edits: DataFrame) -> DataFrame:
         "editor", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
 
 
+def edited_crosswalk(crosswalk: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each key of ``crosswalk`` or ``edits`` with its target before and after the edits.
+
+    Per key the edit with the latest ``edited_at`` wins, ties by larger ``edit_id``. Edits of the
+    null level are left out, since a saved crosswalk has none. Result: the key, value_label,
+    old_target_var, old_target_value, target_var, target_value, edit_id (null if not edited) and
+    ``change``: ``added``, ``changed`` or null. White space around a target, the text NA and an
+    empty target_var make no change; an empty target_value means that a code is not recoded yet.
+    """
+    def clean(target_var: str, target_value: str) -> Column:
+        name, value = (F.regexp_replace(c, r"^\s+|\s+$", "") for c in (target_var, target_value))
+        return F.struct(F.when(name != "", name).alias("target_var"), F.when(value != "NA", value).alias("target_value"))
+
+    saved = crosswalk.select(*XW_KEY, "value_label", F.col("target_var").alias("old_target_var"), F.col("target_value").alias("old_target_value"),
+                             F.lit(True).alias("_saved")).dropDuplicates(XW_KEY)
+    latest = edits.where(F.col("value_code").isNotNull()).groupBy(*XW_KEY).agg(
+        F.max_by(F.struct("edit_id", "target_var", "target_value"), F.struct("edited_at", "edit_id")).alias("_edit"))
+    both = saved.join(latest, XW_KEY, "full").select("*", "_edit.*")
+    differs = ~clean("old_target_var", "old_target_value").eqNullSafe(clean("target_var", "target_value"))
+    change = F.when(F.col("_edit").isNull(), F.lit(None)).when(F.col("_saved").isNull(), F.lit("added")).when(differs, F.lit("changed"))
+    now = [F.when(F.col("_edit").isNull(), F.col(f"old_{c}")).otherwise(F.col(c)).alias(c) for c in ("target_var", "target_value")]
+    before, after = clean("old_target_var", "old_target_value"), clean("target_var", "target_value")
+    return both.select(*XW_KEY, "value_label", "old_target_var", "old_target_value", *now, "edit_id", change.alias("change")).select(
+        *XW_KEY, "value_label", before["target_var"].alias("old_target_var"), before["target_value"].alias("old_target_value"),
+        after["target_var"].alias("target_var"), after["target_value"].alias("target_value"), "edit_id", "change")
+
+
 def repeated_interviews(cells: DataFrame, questions: DataFrame) -> DataFrame:
     """Respondents of one wave whose codes are equal in every question.
 

@@ -644,27 +644,38 @@ def ingest_answer_cells(spark: SparkSession, base: str) -> DataFrame:
 # ----- upkeep of waves and crosswalks -----------------------------------------------------------
 
 
-def harmonize_by_crosswalk(spark: SparkSession, base: str) -> DataFrame:
+def harmonize_by_crosswalk(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Every wave recoded by the analysts' saved crosswalk, stored by wave.
 
     The crosswalk goes through a CSV file, as analysts edit it. Codes it does not cover are
-    counted in a table of their own.
+    counted in ``unmapped_codes`` below ``out``, a folder that the caller may name.
     """
-    t = tables(spark, base)
-    saved, path = t.read("stored_crosswalk").distinct(), fresh_dir(spark, "edited-crosswalk")
+    t, out = tables(spark, base), out or fresh_dir(spark, "by-crosswalk")
+    saved, path = t.read("stored_crosswalk").distinct(), os.path.join(out, "edited_crosswalk")
     stored.save_template(saved, path, level="value_code")
-    crosswalk = materialize(upkeep.usable_rows(stored.read_template(spark, path, saved.schema)), "usable-crosswalk")
+    recoded = recode_by_crosswalk(t, stored.read_template(spark, path, saved.schema), os.path.join(out, "unmapped_codes"))
+    LOG.info("codes that the crosswalk does not cover: %s", os.path.join(out, "unmapped_codes"))
+    return materialize(in_wave_files(recoded), "harmonized-by-crosswalk", ["archive_id"])
+
+
+def recode_by_crosswalk(t: SurveyTables, saved: DataFrame, unmapped_path: str, waves: list[str] | None = None) -> DataFrame:
+    """The answers of all waves in the crosswalk ``saved``, or only of ``waves``, recoded by it.
+
+    Codes without a usable row are counted per variable in a new table at ``unmapped_path``.
+    """
+    crosswalk = upkeep.usable_rows(saved)
+    cells = t.cells
+    if waves is not None:
+        crosswalk, cells = crosswalk.where(F.col("archive_id").isin(waves)), cells.where(F.col("archive_id").isin(waves))
+    crosswalk = materialize(crosswalk, "usable-crosswalk")
     xw.check_unique_keys(crosswalk, [*xw.XW_KEY, "target_var"])
-    waves = F.broadcast(crosswalk.select("archive_id").distinct())
-    cells = t.cells.join(waves, "archive_id", "left_semi")
+    cells = cells.join(F.broadcast(crosswalk.select("archive_id").distinct()), "archive_id", "left_semi")
     long = materialize(upkeep.recode_long(cells, t.read("missing_codes"), crosswalk), "recoded")
-    unmapped = long.where("status = 'unmapped'").groupBy("archive_id", "var_name", "value_code").count()
-    unmapped.write.parquet(fresh_dir(spark, "unmapped-codes"))
+    long.where("status = 'unmapped'").groupBy("archive_id", "var_name", "value_code").count().write.parquet(unmapped_path)
     people = number_cases(materialize(cells.select("archive_id", "row_pos").distinct(), "respondents"))
     dated = attach_waves(long.join(people, ["archive_id", "row_pos"]), t.wave_metadata, ("year", "wave"))
-    shaped = dated.select("archive_id", "caseid", "country", "var_name", "var", code_number("target_value").alias("value"),
-                          "status", "year", "wave")
-    return materialize(in_wave_files(shaped), "harmonized-by-crosswalk", ["archive_id"])
+    return dated.select("archive_id", "caseid", "country", "var_name", "var", code_number("target_value").alias("value"),
+                        "status", "year", "wave")
 
 
 def intake_new_waves(spark: SparkSession, base: str) -> DataFrame:

@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from crosswave.operators import scales, similar
+from compare import rows_of_spark
+from crosswave.operators import quality, scales, similar, upkeep
 from crosswave.operators.donors import nearest_donors
 from crosswave.operators.raking import rake
+from crosswave.plans import analysis, jobs
 
 WAVES, LANDS = ["SX1", "SX2"], ["BE", "FR", None]
 
@@ -204,3 +206,45 @@ def test_reworded_questions_equal_all_pairs(spark):
                     want[a, b] = (distance, len(waves[a]), len(waves[b]))
     got = {(r[0], r[1]): tuple(r[2:]) for r in similar.reworded_questions(spark.createDataFrame(rows, "archive_id string, var_label string")).collect()}
     assert got == want and len({d for d, *_ in want.values()}) > 3
+
+
+def _cells(spark, answers: dict) -> object:
+    """Cells of (wave, respondent) to {variable: number or text}; the first ones are harvested twice."""
+    rows = [(w, pos, name, None if isinstance(v, str) else v, v if isinstance(v, str) else None) for (w, pos), sheet in answers.items() for name, v in sheet.items()]
+    return spark.createDataFrame(rows + rows[:6], "archive_id string, row_pos long, var_name string, num_code double, str_code string")
+
+
+def test_interview_quality_and_its_reasons(spark):
+    items = [f"t{i}" for i in range(5)]
+    same = dict.fromkeys(items, 1.0)
+    answers = {("SX1", 1): same | {"c": "BE", "m": 40.0, "id": 7.0}, ("SX1", 2): same | {"t4": 2.0, "c": "BE", "m": 19.0, "id": 7.0},
+               ("SX1", 3): same | {"t4": None, "c": "BE", "m": float("nan"), "id": None}, ("SX1", 4): same | {"t0": 9.0, "c": "BE", "m": 60.0, "id": None},
+               ("SX1", 5): {"c": None, "m": None, "id": 8.0}}
+    roles = [("SX1", v, v == "c", v in items, v in items, v == "m", v == "id", 5) for v in [*items, "c", "m", "id"]]
+    roles = spark.createDataFrame(roles, "archive_id string, var_name string, is_country boolean, is_labelled boolean, is_item boolean, is_duration boolean, is_id boolean, n_items long")
+    missing = spark.createDataFrame([("SX1", "t0", "9")], "archive_id string, var_name string, value_code string")
+    flags = quality.interview_flags(_cells(spark, answers), roles, missing)
+    assert {r["row_pos"]: r["reasons"] for r in flags.collect()} == {1: ["straight", "shared_id"], 2: ["fast", "shared_id"], 3: [], 4: [], 5: []}
+    found = {r["country"]: tuple(r[2:]) for r in quality.interview_quality(flags, roles.where("is_labelled")).collect()}
+    assert found == {"BE": (4, pytest.approx(2 / 20), 1, 1, 2), None: (1, 1.0, 0, 0, 0)}
+
+
+def test_question_coverage_finds_gaps(spark):
+    answers = {(f"SX{w}", pos): {"c": "BE" if pos else None, "q": None if w == 2 else 99.0 if w == 3 and pos else 1.0, "q2": None} for w in (1, 2, 3, 4) for pos in (0, 1)}
+    words = [(f"SX{w}", v, label) for w in (1, 2, 3, 4) for v, label in (("c", "COUNTRY"), ("q", "TRUST"), ("q2", "TRUST"))]
+    dictionary = spark.createDataFrame(words + words[:1], "archive_id string, var_name string, var_label string")
+    missing = spark.createDataFrame([("SX3", "q", "99")], "archive_id string, var_name string, value_code string")
+    years = spark.createDataFrame([("SX1", 2001), ("SX4", 2004)], "archive_id string, year int")
+    found = quality.question_coverage(_cells(spark, answers), dictionary, dictionary.where("var_name = 'c'"), missing, years).where("var_label = 'TRUST'")
+    assert {r["country"]: tuple(r[2:]) for r in found.collect()} == {
+        "BE": (2, ["SX1", "SX4"], ["SX2", "SX3"], 2001, 2004), None: (3, ["SX1", "SX3", "SX4"], ["SX2"], 2001, 2004)}
+
+
+def test_reharmonized_waves_equal_a_full_run(spark, sf0001, tmp_path):
+    changed = analysis.reharmonize_after_edits(spark, sf0001, str(tmp_path / "out"))
+    waves = {r["archive_id"] for r in changed.select("archive_id").distinct().collect()}
+    t = jobs.tables(spark, sf0001)
+    merged = upkeep.edited_crosswalk(t.read("stored_crosswalk"), t.crosswalk_edits).select(*t.read("stored_crosswalk").columns)
+    full = jobs.recode_by_crosswalk(t, merged, str(tmp_path / "unmapped"))
+    assert rows_of_spark(analysis.revised_table(spark, str(tmp_path / "out"))) == rows_of_spark(full)
+    assert waves and upkeep.edited_crosswalk(merged, t.crosswalk_edits).where("change is not null").count() == 0
