@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 PAD = 2
 
 
