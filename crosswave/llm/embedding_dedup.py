@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crosswave.llm.common import col, join_groups, place_in_group, unused_names, without
+from crosswave.llm.common import col, join_groups, unused_names, without
 from crosswave.llm.components import components
+from crosswave.operators.numbering import place_in_group
 from crosswave.session import materialize
 
 TILE_NUMBERS = 1 << 21
