@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswave.llm.arrays import text_slices
@@ -24,7 +24,7 @@ from crosswave.llm.tagger import Tagger, char_codes
 
 KINDS = ("email", "ip", "card", "phone")
 WIDTH = 64
-SURE = 0.9
+SURE = 0.6
 TAGS = "012345678"  # 0: outside; 1 to 4: a span of each kind begins; 5 to 8: it goes on
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -115,8 +115,12 @@ def examples(text: str, seed: int) -> Iterator[tuple[str, str]]:
             yield window, "0" * len(window)
 
 
-def learn(docs: DataFrame, text_col: str = "text", texts: int = 20_000, windows: int = 4000) -> Tagger | None:
-    """Train on at most ``windows`` windows from about ``texts`` documents; None without any span to learn from."""
+def learn(docs: DataFrame, text_col: str = "text", texts: int = 20_000, windows: int = 800) -> Tagger | None:
+    """Train on windows from about ``texts`` documents; None without any span to learn from.
+
+    At most ``windows`` windows are taken for each kind of span, and as many without a span, so
+    that common digits don't crowd out rare spans.
+    """
     share = texts / max(1, docs.count())
     draw = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_003)) / 1_000_003
     sample = docs.select(text_of(text_col).alias("text")).filter(draw < share)
@@ -126,7 +130,9 @@ def learn(docs: DataFrame, text_col: str = "text", texts: int = 20_000, windows:
             found = [e for t in batch.column(0).to_pylist() if _SIGN.search(t) for e in examples(t, len(t))]
             yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in found], pa.string()) for i in (0, 1)], ["text", "tags"])
 
-    rows = sample.mapInArrow(cut, "text string, tags string").distinct().orderBy(F.xxhash64("text"), "text", "tags").limit(windows).collect()
+    by_kind = Window.partitionBy(F.regexp_extract("tags", "[1-4]", 0)).orderBy(F.xxhash64("text"), "text", "tags")
+    found = sample.mapInArrow(cut, "text string, tags string").distinct()
+    rows = found.withColumn("place", F.row_number().over(by_kind)).filter(F.col("place") <= windows).orderBy("text", "tags").collect()
     if not any(r["tags"].strip("0") for r in rows):
         return None
     tags = np.array([list(map(int, r["tags"].ljust(WIDTH, "0"))) for r in rows])
@@ -135,6 +141,18 @@ def learn(docs: DataFrame, text_col: str = "text", texts: int = 20_000, windows:
     return tagger
 
 
+def _plausible(kind: int, span: str) -> bool:
+    """Whether a span that the model found can be of its kind at all."""
+    digits = _NO_DIGIT.sub("", span)
+    if kind == 0:
+        return "@" in span.strip("@ ")
+    if kind == 1:
+        return 4 <= len(digits) <= 12
+    if kind == 2:
+        return 16 <= len(digits) <= 19 and digits.isascii() and passes_luhn(digits)
+    return 7 <= len(digits) <= 15
+
+
 def _runs(starts: list[int]) -> Iterator[list[int]]:
     """Indices of windows that overlap one another without a gap."""
     run: list[int] = []
@@ -167,13 +185,14 @@ def model_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
             mean = (total / weight)[:end - begin]
             path = tagger.best_path(mean)
             p = np.exp(mean - mean.max(axis=1, keepdims=True))
-            p = p[np.arange(len(path)), path] / p.sum(axis=1)
+            p /= p.sum(axis=1, keepdims=True)
             for a in np.flatnonzero((path >= 1) & (path <= 4)):
-                b = a + 1
+                b, kind = a + 1, int(path[a]) - 1
                 while b < len(path) and path[b] == path[a] + 4:
                     b += 1
-                if b - a >= 7 and p[a:b].min() > SURE:
-                    spans.append((int(path[a]) - 1, int(begin + a), int(begin + b)))
+                inside = p[a:b, [kind + 1, kind + 5]].sum(axis=1).mean()
+                if inside > SURE and _plausible(kind, text[begin + a:begin + b]):
+                    spans.append((kind, int(begin + a), int(begin + b)))
         out.append(spans)
         first += len(at)
     return out

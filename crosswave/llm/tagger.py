@@ -41,12 +41,13 @@ def _lstm_back(codes: np.ndarray, u: np.ndarray, kept: list, d: np.ndarray) -> t
     """Gradients of the input and recurrent weights from those of the hidden states."""
     dw, du = np.zeros((CHARS, u.shape[1]), np.float32), np.zeros_like(u)
     dh, dc = np.zeros_like(d[0]), np.zeros_like(d[0])
+    one_hot = np.eye(CHARS, dtype=np.float32)
     for t in reversed(range(len(d))):
         (h, c), i, f, o, g, squashed = kept[t]
         dh = dh + d[t]
         dc = dc + dh * o * (1 - squashed ** 2)
         dz = np.concatenate([dc * g * i * (1 - i), dc * c * f * (1 - f), dh * squashed * o * (1 - o), dc * i * (1 - g ** 2)], axis=1)
-        np.add.at(dw, codes[:, t], dz)
+        dw += one_hot[codes[:, t]].T @ dz
         du += h.T @ dz
         dh, dc = dz @ u.T, dc * f
     return dw, du
@@ -105,7 +106,7 @@ class Tagger:
         g["wb"], g["ub"] = _lstm_back(codes[:, ::-1], w["ub"], kept_back, dh[::-1, :, size:2 * size])
         return loss / rows, {k: v / rows for k, v in g.items()}
 
-    def fit(self, codes: np.ndarray, tags: np.ndarray, steps: int = 300, rows: int = 64, rate: float = 0.01, seed: int = 1) -> None:
+    def fit(self, codes: np.ndarray, tags: np.ndarray, steps: int = 300, rows: int = 64, rate: float = 0.02, seed: int = 1) -> None:
         """Train with Adam on random rows."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
