@@ -13,21 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswave.llm import exact_dedup, language_id, mixing, ngram_join, sentencepiece_bpe
-from crosswave.llm.common import in_learning_part
+from crosswave.llm.common import col, in_learning_part, unused_names
 from crosswave.session import materialize, number_written_rows
 
 MOST_BROADCAST_IDS = 1 << 20
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, in which no language can be told.
+    """Label documents that have no language, and drop those in which none can be told.
 
-    Without labels to learn from, every language is unknown. Documents with a letter stay all the same.
+    These are the documents without a letter. Labels that a document has stay. Without any label
+    to learn from, every language is unknown; documents with a letter then go on unlabelled.
     """
     model = language_id.learn(docs.filter(in_learning_part("doc_id")))
+    found, score = unused_names(docs, "found_lang", "found_score")
+    told = F.nullif(F.col(found), F.lit(language_id.UNKNOWN))
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = language_id.identify(docs, model).filter((F.col("lang_pred") != language_id.UNKNOWN) | has_letter)
-    return found.select(*docs.columns)
+    known = language_id.identify(docs, model, pred_col=found, score_col=score).filter(told.isNotNull() | has_letter)
+    return known.withColumn("lang", F.coalesce("lang", told)).select(*[col(c) for c in docs.columns])
 
 
 def no_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
