@@ -172,3 +172,15 @@ def test_unlabelled_documents_with_a_letter_stay(spark):
     texts = ["plain words", "漢字", "7 é", "", None, "12 + 3", " \n"]
     docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2}
+
+
+def test_unlabelled_documents_get_the_language_found(spark):
+    """Two made-up languages; every third document lacks its label, and labels that are there stay."""
+    words = {"aa": "thoing wering tho", "bb": "São ção lhoção"}
+    rows = [(i, words["ab"[i % 2] * 2] * (1 + i % 5), None if i % 3 == 0 else "ab"[i % 2] * 2, "s", "mine") for i in range(90)]
+    rows.append((90, words["aa"], "bb", "s", "mine"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, found_lang string")
+    got = corpus_pipeline.known_language(spark, docs, "")
+    assert got.columns == docs.columns
+    found = {r["doc_id"]: (r["lang"], r["found_lang"]) for r in got.collect()}
+    assert found == {i: ("ab"[i % 2] * 2, "mine") for i in range(90)} | {90: ("bb", "mine")}
