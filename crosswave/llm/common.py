@@ -32,6 +32,19 @@ def without(df: DataFrame, *names: str) -> list[Column]:
     return [col(c) for c in df.columns if c.lower() not in drop]
 
 
+def with_text(docs: DataFrame, text_col: str, *replaced: str) -> tuple[DataFrame, int, int]:
+    """What a Python worker needs to add result columns: (rows, number of columns that stay, place of the text).
+
+    The text is sent once. Only where a result column replaces it does it follow the columns that stay.
+    """
+    rest = docs.select(*without(docs, *replaced))
+    at = [i for i, c in enumerate(rest.columns) if c.lower() == text_col.lower()]
+    if at:
+        return rest, len(rest.columns), at[0]
+    (name,) = unused_names(rest, "text_to_read")
+    return docs.select(*without(docs, *replaced), col(text_col).alias(name)), len(rest.columns), len(rest.columns)
+
+
 def text_of(name: str) -> Column:
     """The text of a document; null counts as empty."""
     return F.coalesce(col(name), F.lit(""))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.llm.arrays import code_points, letter_table, reduce_texts, text_slices
-from crosswave.llm.common import col, text_of, unused_names, without
+from crosswave.llm.common import col, text_of, with_text, without
 
 ORDERS = 3
 MOST_BITS = 16
@@ -116,22 +116,20 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     Null, empty and letterless texts give ``und`` with score 0. Whole texts are read, whatever
     their length.
     """
-    (text,) = unused_names(docs, "language_text")
-    rest = without(docs, pred_col, score_col)
-    given = docs.select(*rest, col(text_col).alias(text))
+    given, kept, text = with_text(docs, text_col, pred_col, score_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores = [], []
-            for _, texts in text_slices(batch.column(batch.num_columns - 1)):
+            for _, texts in text_slices(batch.column(text)):
                 found, p = predict_texts(shared.value, texts)
                 langs += found
                 scores.append(p)
-            columns = [*batch.columns[:-1], pa.array(langs, pa.string()),
+            columns = [*batch.columns[:kept], pa.array(langs, pa.string()),
                        pa.array(np.concatenate(scores) if scores else [], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = docs.select(*rest, F.lit("").alias(pred_col), F.lit(0.0).alias(score_col)).schema
+    schema = docs.select(*without(docs, pred_col, score_col), F.lit("").alias(pred_col), F.lit(0.0).alias(score_col)).schema
     names = schema.names
     return given.mapInArrow(score, schema)

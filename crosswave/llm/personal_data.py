@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswave.llm.arrays import text_slices
-from crosswave.llm.common import col, text_of, unused_names, without
+from crosswave.llm.common import text_of, with_text
 from crosswave.llm.tagger import Tagger, char_codes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -204,24 +204,22 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None, text_col: str = "
     Positions count characters from 0; the end is exclusive. All that the patterns find stays. The
     model adds spans that touch none of these. Null and empty texts have no spans.
     """
-    (text,) = unused_names(docs, "personal_text")
-    rest = without(docs, "spans")
-    given = docs.select(*rest, col(text_col).alias(text))
+    given, kept, text = with_text(docs, text_col, "spans")
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())])
-    names = [*given.columns[:-1], "spans"]
+    names = [*given.columns[:kept], "spans"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for _, texts in text_slices(batch.column(batch.num_columns - 1)):
+            for _, texts in text_slices(batch.column(text)):
                 fixed = [pattern_spans(t) for t in texts]
                 added = model_spans(shared.value, texts) if shared.value else [[] for _ in texts]
                 for base, more in zip(fixed, added, strict=True):
                     new = [s for s in more if not any(s[1] < b and a < s[2] for _, a, b in base)]
                     out.append([{"kind": KINDS[k], "start": a, "end": b, "by_pattern": old}
                                 for k, a, b, old in sorted([(*s, True) for s in base] + [(*s, False) for s in new])])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(out, pa.list_(span))], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], pa.array(out, pa.list_(span))], names)
 
-    fields = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in given.schema.fields[:-1])
+    fields = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in given.schema.fields[:kept])
     return given.mapInArrow(find, fields + "spans array<struct<kind:string,start:int,end:int,by_pattern:boolean>>")

@@ -21,14 +21,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from crosswave.llm.arrays import Lookup, text_slices
-from crosswave.llm.common import col, unused_names, without
+from crosswave.llm.common import with_text
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 NEVER = int(np.iinfo(np.int32).max)
 NOTHING = int(np.iinfo(np.int32).min)
 WIDTHS = (8, 16, 32, 64)
-MOST_WORDS = 1 << 20
+MOST_WORDS = 1 << 18
 
 
 class Vocabulary:
@@ -201,24 +201,22 @@ def encode_and_decode(docs: DataFrame, model_path: str, text_col: str = "text")
     Input columns of these names are replaced. Null and empty texts have only the end id and
     decode to an empty text. The model file is read once and sent to the tasks.
     """
-    (text,) = unused_names(docs, "piece_text")
-    rest = without(docs, "ids", "decoded")
-    given = docs.select(*rest, col(text_col).alias(text))
+    given, kept, text = with_text(docs, text_col, "ids", "decoded")
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
-    names = [*given.columns[:-1], "ids", "decoded"]
+    names = [*given.columns[:kept], "ids", "decoded"]
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value)
         for batch in batches:
-            for first, texts in text_slices(batch.column(batch.num_columns - 1)):
+            for first, texts in text_slices(batch.column(text)):
                 ids, sizes = encoder.encode(texts)
                 offsets = np.concatenate([[0], np.cumsum(sizes)])
                 decoded = [encoder.vocabulary.library.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
                 part = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)),
+                    [*part.columns[:kept], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)),
                      pa.array(decoded, pa.string())], names)
 
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in given.schema.fields[:-1])
+    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in given.schema.fields[:kept])
     return given.mapInArrow(code, f"{fields}, ids array<int>, decoded string".lstrip(", "))
