@@ -291,3 +291,10 @@ def test_missing_codes_from_column_metadata(spark):
     got = {(r["row_pos"], r["var_name"]): r["value_code"] for r in cells.strip_labels(cells_long, declared).collect()}
     assert got == {(1, "age"): None, (2, "age"): "40", (1, "sex"): "1", (2, "sex"): "2"}
     assert sorted(labels_from_metadata(wave.schema, "A")) == [("A", "sex", "1", "Man"), ("A", "sex", "2", "Woman")]
+
+
+def test_respondents_of_a_level_are_counted_once_however_often_their_cells_are_repeated(spark):
+    rows = [("A", pos, "v1", float(pos % 2), None) for pos in (*range(130), 5, 64, 2**40)] + [("A", 1, "v1", None, "x"), ("A", None, "v1", None, None)]
+    c = spark.createDataFrame(rows + rows, "archive_id string, row_pos long, var_name string, num_code double, str_code string")
+    got = {r["value_code"]: r["n"] for r in codebook.count_levels(c).collect()}
+    assert got == {"0": 66, "1": 65, "x": 1, None: 1}
