@@ -7,8 +7,8 @@ the same in both models. The evidence of a stretch of letters in a word is the d
 two log-likelihoods, divided by its length. A logistic curve turns the strongest evidence in a
 text, and the mean over the text, into a probability.
 
-All labelled texts are counted. The table of counts has at most ``MOST_GRAMS`` rows, so that it can
-be broadcast: when more runs of letters occur, they are hashed to that many rows, which some share.
+All labelled texts are counted. Runs of letters are hashed to ``MOST_GRAMS`` rows, however many
+occur, so that the table of counts can always be broadcast. Few share a row: 3 in 100 when 258,740 occur.
 """
 
 from __future__ import annotations
@@ -23,26 +23,25 @@ from pyspark.sql import functions as F
 
 from crosswave.llm.arrays import Lookup, code_points, letter_table, reduce_texts, text_slices
 from crosswave.llm.common import col, text_of, with_text, without
-from crosswave.session import materialize
 
 ORDER = 6
 DISCOUNT = 2.0
 STRETCH = 4
 CHAR_BITS = 10
-MOST_GRAMS = 1_000_003  # a prime, since runs are hashed by their remainder
+MOST_GRAMS = 4_194_301
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-likelihood differences of seen letters and of unseen ones by context, and the curve.
 
-    ``rows`` is the number of rows to which ``letters`` are hashed, or 0 if each run has its own.
+    ``rows`` is the number of rows to which ``letters`` are hashed.
     """
 
     letters: Lookup
     contexts: Lookup
     curve: np.ndarray
-    rows: int = 0
+    rows: int
 
 
 def _grams(codes: np.ndarray) -> np.ndarray:
@@ -58,8 +57,13 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each gram occurs in the texts of each part."""
+def _keys(grams: np.ndarray, rows: int) -> np.ndarray:
+    """The row of each gram, from 1."""
+    return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(24)) % np.uint64(rows) + np.uint64(1)
+
+
+def _count(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """How often each gram occurs in the texts of each part, and its row."""
     for batch in batches:
         part = batch.column(0).to_numpy()
         for first, texts in text_slices(batch.column(1)):
@@ -68,8 +72,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.repeat(part[first:first + len(texts)], ends - starts + 2)
             for p in np.unique(owner):
                 g, n = np.unique(grams[(owner == p) & (grams > 0)], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(g.view(np.int64)), pa.array(np.full(len(g), p, np.int64)), pa.array(n)], ["gram", "part", "n"])
+                columns = g.view(np.int64), _keys(g, rows).view(np.int64), np.full(len(g), p, np.int64), n
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "row", "part", "n"])
 
 
 def _group(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -91,11 +95,6 @@ def _shared(grams: np.ndarray, order: int) -> np.ndarray:
     return p[at]
 
 
-def _keys(grams: np.ndarray, rows: int) -> np.ndarray:
-    """Where the table of letters has each gram: under itself or, with ``rows``, under its hash."""
-    return grams % np.uint64(rows) + np.uint64(1) if rows else grams
-
-
 def _differences(grams: np.ndarray, counts: np.ndarray, rows: int) -> tuple[Lookup, Lookup]:
     """Toxic minus ordinary log-likelihood; ``counts`` has a column for ordinary and one for toxic texts."""
     seen = counts.any(axis=1)
@@ -143,22 +142,19 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def _count_all(known: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The grams of all texts, their counts and the number of rows to which they are hashed, if they are.
+def _count_all(known: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest gram of each row and the counts of all grams in it, from all texts.
 
     The columns of the counts are ordinary and toxic texts outside the part ``fit``, then those in it.
     """
     part = F.col("toxic").cast("int") + 2 * F.col("fit").cast("int")
     parts = [F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(4)]
-    counted = materialize(known.select(part.alias("part"), "text").mapInArrow(_count, "gram long, part long, n long")
-                          .groupBy("gram").agg(*parts), "letter-counts")
-    rows = MOST_GRAMS if counted.count() > MOST_GRAMS else 0
-    if rows:  # the commonest gram of a row stands for all in it
-        total = F.col("n0") + F.col("n1") + F.col("n2") + F.col("n3")
-        counted = counted.groupBy((F.col("gram") % rows).alias("row")).agg(
-            F.max_by("gram", F.struct(total, "gram")).alias("gram"), *[F.sum(f"n{i}").alias(f"n{i}") for i in range(4)])
-    table = counted.select("gram", *[f"n{i}" for i in range(4)]).toPandas()
-    return table["gram"].to_numpy().view(np.uint64), table[[f"n{i}" for i in range(4)]].to_numpy(float), rows
+    grams = known.select(part.alias("part"), "text").mapInArrow(
+        lambda batches: _count(batches, rows), "gram long, row long, part long, n long").groupBy("row", "gram").agg(*parts)
+    total = F.col("n0") + F.col("n1") + F.col("n2") + F.col("n3")
+    table = grams.groupBy("row").agg(F.max_by("gram", F.struct(total, "gram")).alias("gram"), *[
+        F.sum(f"n{i}").alias(f"n{i}") for i in range(4)]).drop("row").toPandas()
+    return table["gram"].to_numpy().view(np.uint64), table[[f"n{i}" for i in range(4)]].to_numpy(float)
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", text_col: str = "text",
@@ -179,7 +175,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col:
     marked = marked.withColumn("fit", draw < share)
     texts = docs.select(col(id_col).alias("id"), text_of(text_col).alias("text"))
     known = texts.join(marked.hint("merge"), "id")
-    grams, counts, rows = _count_all(known)
+    rows = MOST_GRAMS
+    grams, counts = _count_all(known, rows)
     model = ToxicityModel(*_differences(grams, counts[:, :2], rows), np.zeros(3), rows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -126,6 +126,7 @@ def test_rare_toxic_words_count_in_a_large_corpus(spark, monkeypatch):
             + [(t, 1) for t in texts(100, 3, "zobquix")])
     model = _learn(spark, rows)
     assert found(model) < 0.05 and found(model, "grumfly") > 0.95 and found(model, "zobquix") > 0.95
+    assert model.rows == _learn(spark, rows[:10]).rows == toxicity.MOST_GRAMS  # the size of the input changes no method
     monkeypatch.setattr(toxicity, "MOST_GRAMS", 97)  # fewer rows than runs of letters, so that some share one
     model = _learn(spark, rows)
     assert model.rows == 97 and found(model) < 0.05 and found(model, "grumfly") > 0.95
