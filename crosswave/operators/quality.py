@@ -1,7 +1,7 @@
 """What the questions cover and how well the interviews were done.
 
-A respondent's cells are gathered once. Repeated cells fall together there, since only sets of
-variables and largest values are kept.
+Coverage is counted in bits, which 64 neighbouring respondents share. For interviews, a respondent's
+cells are gathered once. Repeated cells fall together in both.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.functions.codes import nan_to_null
-from crosswave.operators.cells import RESPONDENT_KEY, with_value_code
+from crosswave.operators.cells import RESPONDENT_KEY, join_marks, respondent_marks, with_value_code
 from crosswave.operators.crosswalk import XW_KEY
 from crosswave.operators.estimates import GROUP, null_safe_join
 from crosswave.operators.upkeep import VARIABLE
@@ -38,14 +38,20 @@ def question_coverage(cells: DataFrame, dictionary: DataFrame, country: DataFram
     """
     asked = dictionary.select(*VARIABLE, "var_label").distinct().join(
         country.select(*VARIABLE, F.lit(True).alias("is_country")), VARIABLE, "left")
-    coded = _coded(cells, asked, missing)
-    people = coded.groupBy(*RESPONDENT_KEY).agg(
-        F.max(F.when(F.col("is_country"), F.col("value_code"))).alias("country"),
-        F.collect_set(F.when(F.col("answered"), F.col("var_label"))).alias("labels"))
-    counts = materialize(people.select(*GROUP, F.explode_outer("labels").alias("var_label")).groupBy(*GROUP, "var_label").agg(
-        F.count("*").alias("n")), "answers-by-wave")
-    present = counts.groupBy("country").agg(F.sort_array(F.collect_set("archive_id")).alias("present"))
-    covered = counts.where(F.col("var_label").isNotNull()).join(F.broadcast(years.dropDuplicates(["archive_id"])), "archive_id", "left").groupBy("var_label", "country").agg(
+    coded = _coded(cells, asked, missing).withColumn("country", F.when(F.col("is_country"), F.col("value_code")))
+    coded = materialize(respondent_marks(coded, [*GROUP, "var_label", "answered"]), "answer-marks")
+    placed = join_marks(coded.where(F.col("country").isNotNull()), GROUP)
+    everyone = coded.groupBy("archive_id", "block").agg(
+        F.bit_or("marks").alias("all"), F.bit_or(F.when(F.col("country").isNotNull(), F.col("marks"))).alias("placed"))
+    others = everyone.select("archive_id", F.lit(None).cast("string").alias("country"), "block", F.col("all").bitwiseAND(
+        F.bitwise_not(F.coalesce("placed", F.lit(0)))).alias("marks")).where("marks != 0")
+    people = materialize(placed.unionByName(others), "country-marks")
+    present = people.groupBy("country").agg(F.sort_array(F.collect_set("archive_id")).alias("present"))
+    answers = join_marks(coded.where(F.col("answered") & F.col("var_label").isNotNull()), ["archive_id", "var_label"])
+    both = answers.withColumnRenamed("marks", "answered").join(people, ["archive_id", "block"])
+    counts = materialize(both.groupBy(*GROUP, "var_label").agg(
+        F.sum(F.bit_count(F.col("marks").bitwiseAND(F.col("answered")))).alias("n")).where("n > 0"), "answers-by-wave")
+    covered = counts.join(F.broadcast(years.dropDuplicates(["archive_id"])), "archive_id", "left").groupBy("var_label", "country").agg(
         F.sum("n").alias("n"), F.sort_array(F.collect_set("archive_id")).alias("waves"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
     between = F.filter("present", lambda w: (w > F.element_at("waves", 1)) & (w < F.element_at("waves", -1)))
     return null_safe_join(covered, present, ["country"], broadcast=False).select(
