@@ -11,22 +11,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crosswave.session import in_wave_files, materialize
+from crosswave.session import distinct_in_wave_files
 from crosswave.sources.tables import ANSWER_CELLS, read_table
 
 
 def classify_cells(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Distinct cells with a ``reason`` column, null for a clean cell.
+    """Cells with a ``reason`` column, null for a clean cell.
 
     The dictionary's variable list is small (one row per wave and variable) and is
     joined as a flag table.
     """
     known = dictionary.select("archive_id", "var_name").distinct().withColumn("_known", F.lit(True))
-    distinct = cells.distinct()  # repeats are exact copies
-    j = distinct.join(F.broadcast(known), ["archive_id", "var_name"], "left")
+    j = cells.join(F.broadcast(known), ["archive_id", "var_name"], "left")
     inf = F.col("num_code").isin(float("inf"), float("-inf"))
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_variable"))
@@ -52,15 +51,13 @@ def ingest_answer_cells(spark: SparkSession, path: str, dictionary: DataFrame, o
     ``mode`` is Spark's save mode for the outputs; re-running into fresh folders gives the same result.
     """
     raw = read_table(spark, path, ANSWER_CELLS)
-    # Classified once; both outputs and their counts come from the written result.
-    classified = materialize(classify_cells(raw, dictionary), "classified")
+    classified = classify_cells(raw, dictionary)
     clean_path = os.path.join(out_dir, "clean")
     quarantine_path = os.path.join(out_dir, "quarantine")
-    in_wave_files(clean_cells(classified), "row_pos").write.mode(mode).partitionBy("archive_id").parquet(clean_path)
-    quarantined_cells(classified).write.mode(mode).parquet(quarantine_path)
-    n_read = raw.count()
-    n = classified.agg(F.count_if(F.col("reason").isNull()), F.count("reason")).first()
-    n_clean, n_quarantined = n[0], n[1]
+    clean, bad, n = Observation(), Observation(), F.count(F.lit(1)).alias("n")  # rows are counted as they are written
+    distinct_in_wave_files(clean_cells(classified), "row_pos").observe(clean, n).write.mode(mode).partitionBy("archive_id").parquet(clean_path)
+    quarantined_cells(classified).distinct().observe(bad, n).write.mode(mode).parquet(quarantine_path)
+    n_read, n_clean, n_quarantined = raw.count(), clean.get["n"], bad.get["n"]
     counts = {
         "read": n_read,
         "clean": n_clean,

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crosswave.operators import cells, codebook, crosswalk as xw, estimates as est, selection as sel
+from crosswave.session import distinct_in_wave_files
 
 CELLS = "archive_id string, row_pos bigint, var_name string, num_code double, str_code string"
 DICT = "archive_id string, var_pos int, var_name string, var_label string"
@@ -298,3 +299,10 @@ def test_respondents_of_a_level_are_counted_once_however_often_their_cells_are_r
     c = spark.createDataFrame(rows + rows, "archive_id string, row_pos long, var_name string, num_code double, str_code string")
     got = {r["value_code"]: r["n"] for r in codebook.count_levels(c).collect()}
     assert got == {"0": 66, "1": 65, "x": 1, None: 1}
+
+
+def test_distinct_rows_are_shuffled_once_to_their_wave_files(spark):
+    df = spark.createDataFrame([("A", 1, "x"), ("A", 1, "x"), ("A", 2**20, "x"), ("B", None, None)], "archive_id string, row_pos long, code string")
+    filed = distinct_in_wave_files(df, "row_pos")
+    assert filed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(str, filed.collect())) == sorted(map(str, df.distinct().collect()))
