@@ -107,6 +107,11 @@ def test_ingest_covers_every_distinct_row(spark, base):
     assert clean.where(F.isnan("num_code")).count() == 0
 
 
+def test_approx_distinct_levels_reads_the_cells_once(spark, base):
+    read = jobs.approx_distinct_levels(spark, base).inputFiles()
+    assert not [f for f in read if "answer_cells" in f], "estimates and exact counts come from the different answers"
+
+
 def test_approx_distinct_levels_against_exact(spark, base):
     t = jobs.tables(spark, base)
     est = {(r["archive_id"], r["var_name"]): r["levels_est"] for r in jobs.approx_distinct_levels(spark, base).collect()}
