@@ -170,34 +170,67 @@ def usable_rows(crosswalk: DataFrame) -> DataFrame:
     return crosswalk.select(*XW_KEY, trimmed("target_var"), trimmed("target_value")).where("target_var <> ''").distinct()
 
 
-def recode_long(cells: DataFrame, missing: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Each respondent's target values: one row per respondent and mapped variable of their wave.
+def respondent_codes(cells: DataFrame, missing: DataFrame, variables: DataFrame) -> DataFrame:
+    """Each respondent's codes in ``variables``: archive_id, row_pos and the arrays ``names`` and ``codes``.
 
-    ``crosswalk`` comes from :func:`usable_rows`. Codes listed in ``missing`` count as no answer.
-    Result: archive_id, row_pos, country, var_name, var, target_value, status, value_code. A
-    respondent's answers are looked up first and gathered once; the questions they left open are
-    filled in from the list of the wave's mappings.
+    Codes listed in ``missing`` count as no answer. Respondents without any code are left out.
     """
-    mappings = crosswalk.select(*VARIABLE, "target_var").distinct()
     declared = F.broadcast(missing.select(*XW_KEY).distinct())
-    wanted = cells.join(F.broadcast(mappings.select(*VARIABLE).distinct()), VARIABLE, "left_semi")
-    codes = wanted.select(*RESPONDENT_KEY, "var_name", canonical_code().alias("value_code")).where(
-        F.col("value_code").isNotNull()).distinct().join(declared, XW_KEY, "left_anti")
-    rows = crosswalk.withColumn("_row", F.lit(True))
-    found = codes.join(F.broadcast(mappings), VARIABLE).join(rows, [*XW_KEY, "target_var"], "left")
-    answer = F.struct("var_name", F.col("target_var").alias("var"), "target_value", "_row", "value_code")
-    people = materialize(found.groupBy(*RESPONDENT_KEY).agg(
-        F.collect_list(answer).alias("answers"),
-        F.min(F.when(F.col("target_var") == "country", F.col("target_value"))).alias("country")), "answers")
-    in_use = people.select("archive_id", F.explode("answers").alias("a")).select("archive_id", "a.var_name", "a.var").distinct()
-    asked = in_use.where("var <> 'country'").groupBy("archive_id").agg(F.collect_list(F.struct("var_name", "var")).alias("asked"))
-    each = people.join(F.broadcast(asked), "archive_id").select(*RESPONDENT_KEY, "country", "answers", F.explode("asked").alias("q"))
-    own = F.filter("answers", lambda a: (a["var_name"] == F.col("q")["var_name"]) & (a["var"] == F.col("q")["var"]))
-    long = each.select(*RESPONDENT_KEY, "country", "q.*", F.get(own, F.lit(0)).alias("a"))
-    value, code = F.col("a")["target_value"], F.col("a")["value_code"]
-    status = (
-        F.when(code.isNull(), F.lit("missing")).when(F.col("a")["_row"].isNull(), F.lit("unmapped"))
+    wanted = cells.join(F.broadcast(variables.select(*VARIABLE).distinct()), VARIABLE, "left_semi")
+    coded = wanted.select(*RESPONDENT_KEY, "var_name", canonical_code().alias("value_code")).where(
+        F.col("value_code").isNotNull()).join(declared, XW_KEY, "left_anti")
+    given = coded.groupBy(*RESPONDENT_KEY).agg(F.collect_set(F.struct("var_name", "value_code")).alias("given"))
+    return given.select(*RESPONDENT_KEY, F.col("given.var_name").alias("names"), F.col("given.value_code").alias("codes"))
+
+
+def count_codes(people: DataFrame) -> DataFrame:
+    """How many of ``people``, from :func:`respondent_codes`, have each code: archive_id, var_name, value_code, n."""
+    each = people.select("archive_id", F.explode(F.arrays_zip("names", "codes")).alias("a"))
+    return each.groupBy("archive_id", F.col("a.names").alias("var_name"), F.col("a.codes").alias("value_code")).agg(F.count("*").alias("n"))
+
+
+def _status(code: Column, has_row: Column, value: Column) -> Column:
+    return (
+        F.when(code.isNull(), F.lit("missing")).when(has_row.isNull(), F.lit("unmapped"))
         .when(value.isNull() | (value == "NA"), F.lit("missing")).when(value == "", F.lit("unmapped")).otherwise(F.lit("valid"))
     )
-    return long.select(*RESPONDENT_KEY, "country", "var_name", "var", value.alias("target_value"), status.alias("status"),
-                       code.alias("value_code"))
+
+
+def unmapped_codes(counts: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Codes of :func:`count_codes` that ``crosswalk`` does not recode, with their ``count`` over all targets."""
+    mappings = crosswalk.where("target_var <> 'country'").select(*VARIABLE, "target_var").distinct()
+    found = counts.join(mappings, VARIABLE).join(crosswalk.withColumn("_row", F.lit(True)), [*XW_KEY, "target_var"], "left")
+    return found.where(_status(F.col("value_code"), F.col("_row"), F.col("target_value")) == "unmapped").groupBy(*XW_KEY).agg(
+        F.sum("n").alias("count"))
+
+
+def recode_long(people: DataFrame, counts: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Each respondent's target values: one row per respondent and mapped variable of their wave.
+
+    ``people`` comes from :func:`respondent_codes`, ``counts`` from :func:`count_codes` and ``crosswalk``,
+    which analysts edit by hand and is small, from :func:`usable_rows`. Result: the other columns of
+    ``people``, country, var_name, var, target_value and status. Rows stay in the task of their respondent.
+    """
+    is_country = F.col("target_var") == "country"
+    mappings = crosswalk.select(*VARIABLE, "target_var").distinct().join(counts.select(*VARIABLE).distinct(), VARIABLE, "left_semi")
+    asked = mappings.groupBy("archive_id").agg(
+        F.collect_list(F.when(~is_country, F.struct("var_name", F.col("target_var").alias("var")))).alias("asked"),
+        F.collect_set("var_name").alias("mapped"))
+    places = crosswalk.where(is_country & F.col("target_value").isNotNull() & F.col("value_code").isNotNull()).groupBy(*XW_KEY).agg(
+        F.min("target_value").alias("place")).groupBy(*VARIABLE).agg(
+        F.map_from_entries(F.collect_list(F.struct("value_code", "place"))).alias("places")).groupBy("archive_id").agg(
+        F.collect_list(F.struct("var_name", "places")).alias("places"))
+    waves = F.broadcast(asked.join(places, "archive_id", "left"))
+    own = F.transform("places", lambda p: F.try_element_at(p["places"], _code_of(p["var_name"])))
+    kept = [c for c in people.columns if c not in ("names", "codes")]
+    each = people.join(waves, "archive_id").where(F.arrays_overlap("names", "mapped")).select(
+        *kept, "names", "codes", F.array_min(own).alias("country"), F.explode("asked").alias("q")).select(
+        *kept, "country", "q.*", _code_of(F.col("q.var_name")).alias("value_code"))
+    rows = F.broadcast(crosswalk.select(*XW_KEY, F.col("target_var").alias("var"), "target_value", F.lit(True).alias("_row")))
+    return each.join(rows, [*XW_KEY, "var"], "left").select(
+        *kept, "country", "var_name", "var", "target_value", _status(F.col("value_code"), F.col("_row"), F.col("target_value")).alias("status"))
+
+
+def _code_of(variable: Column) -> Column:
+    """A respondent's code in ``variable``, null without one."""
+    return F.get("codes", F.array_position("names", variable).cast("int") - 1)

@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from crosswave.operators import crosswalk as xw
+from crosswave.operators import crosswalk as xw, upkeep
 from crosswave.operators.estimates import correlation
 from crosswave.plans import jobs
 from crosswave.sources.tables import SCHEMAS
@@ -52,6 +52,15 @@ def test_harmonize_by_crosswalk(spark, survey):
     assert got[1, "army"][2] == "missing" and got[3, "army"][2] == "unmapped", "NA is missing, code 2 has no row"
 
 
+def test_codes_are_gathered_and_counted_once_per_respondent(spark):
+    rows = [("SX1", 1, "v1", 5.0, None), ("SX1", 1, "v2", None, "BE"), ("SX1", 2, "v1", 99.0, None), ("SX1", 2, "v2", None, "BE"), ("SX1", 3, "v1", None, None)]
+    cells = spark.createDataFrame(rows + rows[:2], "archive_id string, row_pos long, var_name string, num_code double, str_code string")
+    missing = spark.createDataFrame([("SX1", "v1", "99")], "archive_id string, var_name string, value_code string")
+    people = upkeep.respondent_codes(cells, missing, cells)
+    assert {r["row_pos"]: dict(zip(r["names"], r["codes"])) for r in people.collect()} == {1: {"v1": "5", "v2": "BE"}, 2: {"v2": "BE"}}
+    assert {tuple(r) for r in upkeep.count_codes(people).collect()} == {("SX1", "v1", "5", 1), ("SX1", "v2", "BE", 2)}
+
+
 def test_differing_crosswalk_rows_with_one_key_are_named(spark):
     rows = spark.createDataFrame([("SX1", "v1", "5", "place", "1"), ("SX1", "v1", "5", "place", "2")], "archive_id string, "
                                  "var_name string, value_code string, target_var string, target_value string")
