@@ -248,3 +248,10 @@ def test_reharmonized_waves_equal_a_full_run(spark, sf0001, tmp_path):
     full = jobs.recode_by_crosswalk(t, merged, str(tmp_path / "unmapped"))
     assert rows_of_spark(analysis.revised_table(spark, str(tmp_path / "out"))) == rows_of_spark(full)
     assert waves and upkeep.edited_crosswalk(merged, t.crosswalk_edits).where("change is not null").count() == 0
+
+
+def test_reharmonizing_gathers_the_answers_once(spark, sf0001, monkeypatch):
+    calls, gather = [], getattr(jobs, "coded_respondents", None)
+    monkeypatch.setattr(jobs, "coded_respondents", lambda *args: calls.append(args) or gather(*args))
+    analysis.reharmonize_after_edits(spark, sf0001)
+    assert len(calls) == 1
