@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswave.functions.codes import canonical_code
+from crosswave.functions.codes import canonical_code, code_number
 from crosswave.operators.cells import RESPONDENT_KEY, assign_case_ids, coded_cells, respondents
 from crosswave.operators.crosswalk import XW_KEY, clean_target_value
 from crosswave.session import materialize
@@ -209,7 +209,7 @@ def recode_long(people: DataFrame, counts: DataFrame, crosswalk: DataFrame) -> D
 
     ``people`` comes from :func:`respondent_codes`, ``counts`` from :func:`count_codes` and ``crosswalk``,
     which analysts edit by hand and is small, from :func:`usable_rows`. Result: the other columns of
-    ``people``, country, var_name, var, target_value and status. Rows stay in the task of their respondent.
+    ``people``, country, var_name, var, value and status. Rows stay in the task of their respondent.
     """
     is_country = F.col("target_var") == "country"
     mappings = crosswalk.select(*VARIABLE, "target_var").distinct().join(counts.select(*VARIABLE).distinct(), VARIABLE, "left_semi")
@@ -226,9 +226,11 @@ def recode_long(people: DataFrame, counts: DataFrame, crosswalk: DataFrame) -> D
     each = people.join(waves, "archive_id").where(F.arrays_overlap("names", "mapped")).select(
         *kept, "names", "codes", F.array_min(own).alias("country"), F.explode("asked").alias("q")).select(
         *kept, "country", "q.*", _code_of(F.col("q.var_name")).alias("value_code"))
-    rows = F.broadcast(crosswalk.select(*XW_KEY, F.col("target_var").alias("var"), "target_value", F.lit(True).alias("_row")))
-    return each.join(rows, [*XW_KEY, "var"], "left").select(
-        *kept, "country", "var_name", "var", "target_value", _status(F.col("value_code"), F.col("_row"), F.col("target_value")).alias("status"))
+    # Numbers are read and outcomes judged once for each crosswalk row, not for each answer.
+    rows = F.broadcast(crosswalk.select(*XW_KEY, F.col("target_var").alias("var"), code_number("target_value").alias("value"), _status(
+        F.col("value_code"), F.lit(True), F.col("target_value")).alias("_status")))
+    status = F.when(F.col("value_code").isNull(), F.lit("missing")).otherwise(F.coalesce("_status", F.lit("unmapped")))
+    return each.join(rows, [*XW_KEY, "var"], "left").select(*kept, "country", "var_name", "var", "value", status.alias("status"))
 
 
 def _code_of(variable: Column) -> Column:
