@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from crosswave.operators import quality, scales, similar, upkeep
-from crosswave.operators.donors import nearest_donors
+from crosswave.operators.donors import _files, nearest_donors
 from crosswave.operators.raking import rake
 from crosswave.plans import analysis, jobs
 
@@ -255,3 +255,10 @@ def test_reharmonizing_gathers_the_answers_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "coded_respondents", lambda *args: calls.append(args) or gather(*args))
     analysis.reharmonize_after_edits(spark, sf0001)
     assert len(calls) == 1
+
+
+def test_donors_are_filed_under_short_keys(spark):
+    row = spark.createDataFrame([("A1", None, "1", None)], "archive_id string, country string, sex string, town string")
+    files = row.select(_files(["sex", "town"]).alias("files")).first()["files"]
+    assert [f["agree"] for f in files] == [0, 1]
+    assert len({bytes(f["key"]) for f in files}) == 2 and {len(f["key"]) for f in files} == {16}
