@@ -161,3 +161,14 @@ def test_work_folder(monkeypatch):
     assert session.work_dir(Session) == session.work_dir(Session)
     Conf.value = "/shared"
     assert session.work_dir(Session) == "/shared"
+
+
+def test_levels_are_not_shuffled_to_meet_their_labels(spark, capsys):
+    levels = spark.createDataFrame([("A1", "v1", "1", 5), ("A1", "v1", None, 2), ("A1", "id", "77", 1)], "archive_id string, var_name string, value_code string, n long")
+    labels = spark.createDataFrame([("A1", "v1", "1", "yes"), ("A1", "v1", "2", "no"), ("B2", "v1", "1", "yes")],
+                                   "archive_id string, var_name string, value_code string, value_label string")
+    found = cb.value_frequencies(None, labels, levels)
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert {tuple(r) for r in found.collect()} == {
+        ("A1", "v1", "1", "yes", 5), ("A1", "v1", None, None, 2), ("A1", "id", "77", None, 1), ("A1", "v1", "2", "no", 0)}
