@@ -8,7 +8,8 @@ in the column metadata and are lifted into long tables right after the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,11 +68,16 @@ def codebook_short(schema: T.StructType, archive_id: str, skip: Sequence[str] =
     return out
 
 
+def _of_each_wave(waves: DataFrame, describe: Callable[[str, str], list[tuple]]) -> list[tuple]:
+    """The rows that ``describe`` gives for each wave's archive_id and path, in order; several waves are opened at once."""
+    found = waves.orderBy("archive_id").collect()
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return [row for rows in pool.map(lambda r: describe(r["archive_id"], r["path"]), found) for row in rows]
+
+
 def codebook_short_table(spark: SparkSession, waves: DataFrame) -> DataFrame:
     """codebook_short over discovered waves (archive_id, path); reads footers only."""
-    rows: list[tuple] = []
-    for r in waves.orderBy("archive_id").collect():
-        rows.extend(codebook_short(spark.read.parquet(r["path"]).schema, r["archive_id"]))
+    rows = _of_each_wave(waves, lambda wave, path: codebook_short(spark.read.parquet(path).schema, wave))
     return spark.createDataFrame(rows, DICTIONARY)
 
 

@@ -191,3 +191,16 @@ def test_merge_edits_keys_unique(spark, base):
     merged = jobs.merge_crosswalk_edits(spark, base)
     keys = merged.select("archive_id", "var_name", "value_code").distinct().count()
     assert keys == merged.count()
+
+
+def test_wave_files_are_opened_at_once_and_listed_in_order(spark):
+    from threading import Barrier
+    from crosswave.sources.files import _of_each_wave
+    waves = spark.createDataFrame([("B2", "/b"), ("A1", "/a")], "archive_id string, path string")
+    both = Barrier(2)
+
+    def describe(wave, path):
+        both.wait(timeout=60)  # passes only while the other wave is open too
+        return [(wave, path)]
+
+    assert _of_each_wave(waves, describe) == [("A1", "/a"), ("B2", "/b")]
