@@ -87,12 +87,13 @@ def describe_waves(spark: SparkSession, waves: DataFrame, selected: Sequence[str
     Unselected waves are never opened. The row count comes from file footers.
     """
     wanted = waves if selected is None else waves.where(F.col("archive_id").isin(list(selected)))
-    rows = []
-    for r in wanted.orderBy("archive_id").collect():
-        df = spark.read.parquet(r["path"])
+
+    def describe(wave: str, path: str) -> list[tuple]:
+        df = spark.read.parquet(path)
         n = df.count()
-        for i, field in enumerate(df.schema.fields, start=1):
-            rows.append((r["archive_id"], i, field.name, field.dataType.simpleString(), n))
+        return [(wave, i, field.name, field.dataType.simpleString(), n) for i, field in enumerate(df.schema.fields, start=1)]
+
+    rows = _of_each_wave(wanted, describe)
     schema = "archive_id string, col_pos int, col_name string, col_type string, n_rows bigint"
     return spark.createDataFrame(rows, schema)
 

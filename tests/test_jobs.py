@@ -204,3 +204,21 @@ def test_wave_files_are_opened_at_once_and_listed_in_order(spark):
         return [(wave, path)]
 
     assert _of_each_wave(waves, describe) == [("A1", "/a"), ("B2", "/b")]
+
+
+def test_selected_waves_are_described_at_once(spark, tmp_path, monkeypatch):
+    from threading import Barrier
+    from crosswave.sources.files import describe_waves
+    for name, n in (("A1", 2), ("B2", 3)):
+        spark.range(n).write.parquet(str(tmp_path / name))
+    waves = spark.createDataFrame([(w, str(tmp_path / w)) for w in ("B2", "A1", "C3")], "archive_id string, path string")
+    reader, both = type(spark.read), Barrier(2)
+    read = reader.parquet
+
+    def read_together(self, path):
+        both.wait(timeout=60)  # passes only while the other wave is opened too
+        return read(self, path)
+
+    monkeypatch.setattr(reader, "parquet", read_together)
+    assert [tuple(r) for r in describe_waves(spark, waves, ["A1", "B2"]).collect()] == [
+        ("A1", 1, "id", "bigint", 2), ("B2", 1, "id", "bigint", 3)]
