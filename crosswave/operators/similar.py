@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosswave.operators.cells import RESPONDENT_KEY, assign_case_ids, coded_cells, respondents
+from crosswave.operators.cells import RESPONDENT_KEY, assign_case_ids, respondents, with_value_code
 from crosswave.operators.upkeep import VARIABLE
 from crosswave.session import materialize
 
 SHARED_PARTS = 3
+PAGE = 16
 
 
 # ----- interviews ------------------------------------------------------------------------------
@@ -23,15 +24,23 @@ SHARED_PARTS = 3
 def answer_sheets(cells: DataFrame, questions: DataFrame) -> DataFrame:
     """(archive_id, caseid, sheet): each respondent's codes, one for every question of the wave in name order.
 
-    ``questions`` lists (archive_id, var_name, is_country). An absent cell is a null code.
+    ``questions`` lists (archive_id, var_name, is_country). A code is held as its 64-bit hash; an absent cell is a null code.
     Respondents who answered nothing but the country are left out.
+
+    Questions are gathered ``PAGE`` at a time, so that no row has a column for every question of a large wave.
     """
-    asked = F.broadcast(questions.groupBy("archive_id").agg(F.sort_array(F.collect_set("var_name")).alias("asked")))
-    answered = coded_cells(cells.join(F.broadcast(questions.select(*VARIABLE)), VARIABLE, "left_semi")).where(F.col("value_code").isNotNull())
-    given = answered.join(F.broadcast(questions), VARIABLE).groupBy(*RESPONDENT_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("var_name", "value_code"))).alias("codes"), F.min("is_country").alias("_only_country"))
-    sheets = given.where(~F.col("_only_country")).join(asked, "archive_id").select(
-        *RESPONDENT_KEY, F.transform("asked", lambda q: F.try_element_at("codes", q)).alias("sheet"))
+    in_wave = Window.partitionBy("archive_id").orderBy("var_name")
+    placed = F.broadcast(questions.withColumn("place", F.row_number().over(in_wave) - 1))
+    answered = with_value_code(cells.join(placed, VARIABLE)).where(F.col("value_code").isNotNull()).select(
+        *RESPONDENT_KEY, "is_country", F.floor(F.col("place") / PAGE).cast("int").alias("page"), (F.col("place") % PAGE).alias("line"), F.xxhash64("value_code").alias("code"))
+    lines = [F.max(F.when(F.col("line") == i, F.col("code"))).alias(f"line_{i}") for i in range(PAGE)]
+    pages = answered.groupBy(*RESPONDENT_KEY, "page").agg(F.min("is_country").alias("only_country"), *lines)
+    given = pages.select(*RESPONDENT_KEY, "only_country", F.struct("page", F.array(*[f"line_{i}" for i in range(PAGE)]).alias("lines")).alias("page")).groupBy(
+        *RESPONDENT_KEY).agg(F.map_from_entries(F.collect_list("page")).alias("pages"), F.min("only_country").alias("only_country"))
+    asked = F.broadcast(questions.groupBy("archive_id").agg(F.count("*").cast("int").alias("asked")))
+    blank = F.array_repeat(F.lit(None).cast("bigint"), PAGE)
+    every = F.flatten(F.transform(F.sequence(F.lit(0), F.floor((F.col("asked") - 1) / PAGE).cast("int")), lambda p: F.coalesce(F.try_element_at("pages", p), blank)))
+    sheets = given.where(~F.col("only_country")).join(asked, "archive_id").select(*RESPONDENT_KEY, F.slice(every, F.lit(1), F.col("asked")).alias("sheet"))
     people = assign_case_ids(materialize(respondents(cells), "respondents"))
     return people.join(sheets, RESPONDENT_KEY).select("archive_id", "caseid", "sheet")
 
@@ -41,19 +50,23 @@ def _equal_codes(a: str, b: str) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), lambda same: same))
 
 
-def _part_keys(sheet: str, altered: int) -> Column:
-    """Hashes of parts of a sheet, at least one of which two sheets share if at most ``altered`` codes differ.
-
-    The sheet is dealt to ``altered`` + 3 parts. At most ``altered`` of them can differ, so three
-    are equal; each choice of three parts gives a key.
-    """
+def _part_hashes(sheet: str, altered: int) -> Column:
+    """A hash of each of the ``altered`` + 3 parts to which a sheet is dealt."""
     parts = altered + SHARED_PARTS
 
     def part(p: int) -> Column:
         return F.filter(sheet, lambda _, i: i % parts == p)
 
-    dealt = [part(p) for p in range(parts)]
-    return F.array(*[F.xxhash64(F.lit(str(chosen)), *[dealt[p] for p in chosen]) for chosen in combinations(range(parts), SHARED_PARTS)])
+    return F.array(*[F.xxhash64(part(p)) for p in range(parts)])
+
+
+def _part_keys(hashes: str, altered: int) -> Column:
+    """Keys of a sheet, at least one of which two sheets share if at most ``altered`` codes differ.
+
+    At most ``altered`` of the parts in ``hashes`` can differ, so three are equal; each choice of three parts gives a key.
+    """
+    chosen = combinations(range(altered + SHARED_PARTS), SHARED_PARTS)
+    return F.array(*[F.xxhash64(F.lit(str(c)), *[F.col(hashes)[p] for p in c]) for c in chosen])
 
 
 def near_identical_interviews(cells: DataFrame, questions: DataFrame, share: float = 0.9) -> DataFrame:
@@ -70,11 +83,15 @@ def near_identical_interviews(cells: DataFrame, questions: DataFrame, share: flo
     copies = numbered.groupBy("archive_id", "sheet").agg(F.min("caseid").alias("first"), F.count("*").alias("n"))
     sheets = materialize(copies.withColumn("least", F.ceil(F.round(F.size("sheet") * F.lit(share), 6)).cast("int")), "different-sheets")
     sizes = [r[0] for r in sheets.select(F.size("sheet") - F.col("least")).distinct().collect()]  # a few numbers
-    keys = F.lit(None).cast("array<bigint>")
+    hashes = keys = F.lit(None).cast("array<bigint>")
     for altered in sizes:
         if altered:
-            keys = F.when(F.size("sheet") - F.col("least") == altered, _part_keys("sheet", altered)).otherwise(keys)
-    filed = sheets.select("archive_id", F.col("first").alias("a"), F.explode(keys).alias("key"))
+            of_size = F.size("sheet") - F.col("least") == altered
+            hashes = F.when(of_size, _part_hashes("sheet", altered)).otherwise(hashes)
+            keys = F.when(F.col("altered") == altered, _part_keys("hashes", altered)).otherwise(keys)
+    # Parts are hashed once for all keys that they are in.
+    hashed = sheets.select("archive_id", F.col("first").alias("a"), (F.size("sheet") - F.col("least")).alias("altered"), hashes.alias("hashes"))
+    filed = hashed.select("archive_id", "a", F.explode(keys).alias("key"))
     shared = filed.groupBy("archive_id", "key").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
     filed = materialize(filed.join(shared, ["archive_id", "key"], "left_semi"), "sheet-keys")
     pairs = filed.join(filed.withColumnRenamed("a", "b"), ["archive_id", "key"]).where("a < b").select("archive_id", "a", "b").distinct()
@@ -88,7 +105,8 @@ def near_identical_interviews(cells: DataFrame, questions: DataFrame, share: flo
     both = alike.select("archive_id", F.col("a").alias("first"), F.col("b").alias("other"), F.col("n_b").alias("others"), "equal").unionByName(
         alike.select("archive_id", F.col("b").alias("first"), F.col("a").alias("other"), F.col("n_a").alias("others"), "equal"))
     near = both.groupBy("archive_id", "first").agg(F.sum("others").alias("others"), F.min_by(F.struct("other", "equal"), F.struct(-F.col("equal"), "other")).alias("best"))
-    members = numbered.join(sheets.drop("least"), ["archive_id", "sheet"]).select("archive_id", "caseid", "first", "n", F.size("sheet").alias("size"))
+    members = materialize(
+        numbered.join(sheets.drop("least"), ["archive_id", "sheet"]).select("archive_id", "caseid", "first", "n", F.size("sheet").alias("size")), "sheet-members")
     second = members.where("caseid > first").groupBy("archive_id", "first").agg(F.min("caseid").alias("second"))
     found = members.join(near, ["archive_id", "first"], "left").join(second, ["archive_id", "first"], "left").where("n > 1 or others > 0")
     twin = F.when(F.col("caseid") == F.col("first"), F.col("second")).otherwise(F.col("first"))

@@ -262,3 +262,17 @@ def test_donors_are_filed_under_short_keys(spark):
     files = row.select(_files(["sex", "town"]).alias("files")).first()["files"]
     assert [f["agree"] for f in files] == [0, 1]
     assert len({bytes(f["key"]) for f in files}) == 2 and {len(f["key"]) for f in files} == {16}
+
+
+def test_sheets_hold_every_question_of_a_long_interview(spark):
+    """Forty questions take several pages; the second respondent answered none on the middle ones. All answers are made up."""
+    names = [f"q{i:02}" for i in range(40)]
+    full = dict.fromkeys(names, 1.0) | {"q03": "1", "q20": None}
+    answers = {("SX1", 1): full, ("SX1", 2): {n: v for n, v in full.items() if not "q16" <= n <= "q31"}, ("SX1", 3): full | {"q39": 2.0, "q00": "x"}}
+    questions = spark.createDataFrame([("SX1", n, n == "q00") for n in names], "archive_id string, var_name string, is_country boolean")
+    sheets = {r["caseid"]: r["sheet"] for r in similar.answer_sheets(_cells(spark, answers), questions).collect()}
+    assert {len(sheet) for sheet in sheets.values()} == {40} and len({type(code) for code in sheets[1]} - {type(None)}) == 1
+    assert sheets[1][3] == sheets[1][4] and [i for i, code in enumerate(sheets[2]) if code is None] == list(range(16, 32))
+    assert isinstance(sheets[1][0], int) and [i for i in range(40) if sheets[1][i] != sheets[3][i]] == [0, 39]
+    near = {r["caseid"]: (r["closest_caseid"], r["share"]) for r in similar.near_identical_interviews(_cells(spark, answers), questions).collect()}
+    assert near == {1: (3, pytest.approx(0.95)), 3: (1, pytest.approx(0.95))}
