@@ -6,7 +6,7 @@ cells are gathered once. Repeated cells fall together in both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswave.functions.codes import nan_to_null
@@ -66,18 +66,32 @@ def interview_flags(cells: DataFrame, roles: DataFrame, missing: DataFrame) -> D
     hold ``straight`` (one same code in all items, of which there are at least ``STRAIGHT_ITEMS``),
     ``fast`` (less than half the median duration of the wave and country) and ``shared_id``.
     """
+    in_wave = Window.partitionBy("archive_id").orderBy("var_name")
+    roles = materialize(roles.withColumn("place", F.row_number().over(in_wave) - 1), "interview-roles")
+    words = range((roles.agg(F.max("place")).first()[0] or 0) // 64 + 1)
     coded = _coded(cells, roles, missing)
 
     def code_of(flag: str) -> Column:
         return F.when(F.col(flag), F.col("value_code"))
 
-    item = code_of("is_item")
-    people = materialize(coded.groupBy(*RESPONDENT_KEY).agg(
-        F.max(code_of("is_country")).alias("country"),
-        F.size(F.collect_set(F.when(F.col("is_labelled") & F.col("answered"), F.col("var_name")))).alias("n_answered"),
-        (F.size(F.collect_set(F.when(item.isNotNull(), F.col("var_name")))) == F.max("n_items")).alias("all_items"),
-        F.min(item).alias("low"), F.max(item).alias("high"), F.max("n_items").alias("n_items"),
-        F.max(F.when(F.col("is_duration"), nan_to_null("num_code"))).alias("minutes"), F.max(code_of("is_id")).alias("id")), "interviews")
+    def marks(which: Column, word: int) -> Column:
+        """Bits of the variables for which ``which`` is true; a repeated cell sets the same bit again."""
+        return F.bit_or(F.when(which & (F.floor(F.col("place") / 64) == word), F.expr("shiftleft(1L, place % 64)")))
+
+    def counted(name: str) -> Column:
+        return sum((F.bit_count(F.coalesce(f"{name}_{w}", F.lit(0))) for w in words), F.lit(0)).alias(name)
+
+    answered, item = F.col("is_labelled") & F.col("answered"), code_of("is_item")
+    counts = coded.groupBy(*RESPONDENT_KEY).agg(
+        F.max("n_items").alias("n_items"), F.max(F.when(F.col("is_duration"), nan_to_null("num_code"))).alias("minutes"),
+        *[marks(answered, w).alias(f"n_answered_{w}") for w in words],
+        *[marks(F.col("is_item") & F.col("value_code").isNotNull(), w).alias(f"answered_items_{w}") for w in words]).select(
+        *RESPONDENT_KEY, "n_items", "minutes", counted("n_answered"), counted("answered_items"))
+    # Texts are gathered by sorting, so only the cells whose codes are needed take part.
+    codes = with_value_code(cells.join(F.broadcast(roles.where("is_country or is_item or is_id")), VARIABLE)).groupBy(*RESPONDENT_KEY).agg(
+        F.max(code_of("is_country")).alias("country"), F.min(item).alias("low"), F.max(item).alias("high"), F.max(code_of("is_id")).alias("id"))
+    people = materialize(counts.join(codes, RESPONDENT_KEY, "left").withColumn(
+        "all_items", F.col("answered_items") == F.col("n_items")), "interviews")
     usual = people.groupBy(*GROUP).agg(F.median("minutes").alias("usual"))
     shared = people.where(F.col("id").isNotNull()).groupBy("archive_id", "id").agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
     judged = null_safe_join(people, usual, GROUP, broadcast=False).join(shared, ["archive_id", "id"], "left")

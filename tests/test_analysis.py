@@ -276,3 +276,19 @@ def test_sheets_hold_every_question_of_a_long_interview(spark):
     assert isinstance(sheets[1][0], int) and [i for i in range(40) if sheets[1][i] != sheets[3][i]] == [0, 39]
     near = {r["caseid"]: (r["closest_caseid"], r["share"]) for r in similar.near_identical_interviews(_cells(spark, answers), questions).collect()}
     assert near == {1: (3, pytest.approx(0.95)), 3: (1, pytest.approx(0.95))}
+
+
+def test_interviews_with_more_questions_than_bits_of_a_number(spark):
+    names = [f"q{i:03}" for i in range(130)]
+    answers = {("SX1", 1): dict.fromkeys(names, 1.0), ("SX1", 2): dict.fromkeys(names[60:], 1.0) | {"q129": None}}
+    roles = spark.createDataFrame([("SX1", n, False, True, True, False, False, 130) for n in names], "archive_id string, var_name string, "
+                                  "is_country boolean, is_labelled boolean, is_item boolean, is_duration boolean, is_id boolean, n_items long")
+    missing = spark.createDataFrame([], "archive_id string, var_name string, value_code string")
+    flags = {r["row_pos"]: (r["n_answered"], r["reasons"]) for r in quality.interview_flags(_cells(spark, answers), roles, missing).collect()}
+    assert flags == {1: (130, ["straight"]), 2: (69, [])}
+
+
+def test_interview_answers_are_counted_without_sets(spark, monkeypatch):
+    """Sets of names make Spark sort every cell."""
+    monkeypatch.setattr(quality.F, "collect_set", None)
+    test_interviews_with_more_questions_than_bits_of_a_number(spark)
