@@ -306,3 +306,14 @@ def test_distinct_rows_are_shuffled_once_to_their_wave_files(spark):
     filed = distinct_in_wave_files(df, "row_pos")
     assert filed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted(map(str, filed.collect())) == sorted(map(str, df.distinct().collect()))
+
+
+def test_text_answers_are_dealt_out_before_they_are_sorted(spark):
+    from crosswave.operators.cells import role_values
+
+    cells = spark.createDataFrame([("A", 1, "country", "BE"), ("A", 1, "trust", None), ("A", 2, "trust", "1")],
+                                  "archive_id string, row_pos long, target_var string, value_code string")
+    wide = role_values(cells, {"land": ("country", F.col("value_code")), "answer": ("trust", F.col("value_code"))}, ["country", "trust"])
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("SortAggregate") < plan.rindex("Exchange")
+    assert {r["row_pos"]: (r["land"], r["answer"]) for r in wide.collect()} == {1: ("BE", None), 2: (None, "1")}
