@@ -292,3 +292,10 @@ def test_interview_answers_are_counted_without_sets(spark, monkeypatch):
     """Sets of names make Spark sort every cell."""
     monkeypatch.setattr(quality.F, "collect_set", None)
     test_interviews_with_more_questions_than_bits_of_a_number(spark)
+
+
+def test_positions_join_respondents_before_institutions(spark, sf0001):
+    plan = jobs.trust(spark, sf0001)
+    people = plan.respondents(plan.crosswalk()).withColumn("lrscale", F.col("caseid") * 2.0)
+    rows = plan.finish(people, ["lrscale"])
+    assert rows.count() == plan.long().count() > 0 and rows.where("lrscale <> caseid * 2").count() == 0
